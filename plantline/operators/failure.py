@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantline.functions.stats import attach_scalars, div_or, safe_div, small_row_number
-from plantline.operators.ingest import wide_to_cells
+from plantline.operators.ingest import VISITS_CTE, wide_to_cells
 from plantline.sources.plant import ID_COLUMN, LABEL_COLUMN, feature_columns
 
 
@@ -226,3 +226,49 @@ def category_lift(train_numeric: DataFrame, train_categorical: DataFrame,
     return out.select("column", "level", "products", "failures", rate.alias("failure_rate"),
                       safe_div(rate, py).alias("lift"),
                       F.when(den > 0, (pxy - px * py) / den).alias("phi"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) used by the tests.
+
+
+_LABELLED_VISITS = VISITS_CTE + """,
+lab AS (SELECT * FROM products WHERE split = 'train' AND response IS NOT NULL),
+overall AS (SELECT sum(response)::DOUBLE / count(*) AS rate FROM lab)"""
+
+LINE_FAILURE_RATES_SQL = "WITH " + _LABELLED_VISITS + """,
+per_line AS (
+  SELECT line, count(*) AS products, sum(response) AS failures
+  FROM (SELECT DISTINCT id, line, response FROM visits
+        WHERE split = 'train' AND response IS NOT NULL)
+  GROUP BY line
+)
+SELECT line, products, CAST(failures AS BIGINT) AS failures,
+       failures::DOUBLE / products AS failure_rate,
+       (failures::DOUBLE / products) / nullif((SELECT rate FROM overall), 0) AS lift
+FROM per_line"""
+
+STATION_FAILURE_RATES_SQL = "WITH " + _LABELLED_VISITS + """,
+names AS (
+  SELECT name FROM (DESCRIBE train_numeric) d(name, t, n, k, df, e)
+  UNION ALL SELECT name FROM (DESCRIBE train_categorical) d(name, t, n, k, df, e)
+  UNION ALL SELECT name FROM (DESCRIBE train_date) d(name, t, n, k, df, e)
+),
+stations AS (
+  SELECT CAST(regexp_extract(name, '^L([0-9]+)_', 1) AS INTEGER) AS line,
+         CAST(regexp_extract(name, '_S([0-9]+)_', 1) AS INTEGER) AS station,
+         count(DISTINCT name) AS feature_count
+  FROM names WHERE regexp_full_match(name, 'L[0-9]+_S[0-9]+_[FD][0-9]+')
+  GROUP BY 1, 2
+),
+per AS (
+  SELECT line, station, count(*) AS products, sum(response) AS failures
+  FROM visits WHERE split = 'train' AND response IS NOT NULL GROUP BY 1, 2
+)
+SELECT s.line, s.station, 'L' || s.line || '_S' || s.station AS station_key,
+       coalesce(p.products, 0) AS products, CAST(coalesce(p.failures, 0) AS BIGINT) AS failures,
+       coalesce(p.failures::DOUBLE / nullif(p.products, 0), 0) AS failure_rate,
+       coalesce(p.failures::DOUBLE / nullif(p.products, 0), 0)
+         / nullif((SELECT rate FROM overall), 0) AS lift,
+       CAST(s.feature_count AS INTEGER) AS feature_count
+FROM stations s LEFT JOIN per p USING (line, station)"""

@@ -258,3 +258,44 @@ __all__ = [
     "station_rows", "station_visits", "id_reconciliation", "products_of", "catalog_of",
     "stations_of", "visits_of", "parse_feature_name", "LABEL_COLUMN",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+
+PRODUCTS_CTE = """
+products AS (
+  SELECT Id AS id,
+         CASE WHEN max(is_train) = 1 THEN 'train' ELSE 'test' END AS split,
+         CASE WHEN max(is_train) = 1 THEN max(resp) END AS response
+  FROM (SELECT Id, 1 AS is_train, Response AS resp FROM train_numeric
+        UNION ALL SELECT Id, 0, NULL FROM test_numeric)
+  GROUP BY Id
+)"""
+
+VISITS_CTE = PRODUCTS_CTE + """,
+date_cells AS (
+  SELECT Id AS id, col, t FROM (
+    UNPIVOT (SELECT DISTINCT * FROM train_date)
+    ON COLUMNS('^L[0-9]+_S[0-9]+_D[0-9]+$') INTO NAME col VALUE t)
+  UNION ALL
+  SELECT Id AS id, col, t FROM (
+    UNPIVOT (SELECT DISTINCT * FROM test_date)
+    ON COLUMNS('^L[0-9]+_S[0-9]+_D[0-9]+$') INTO NAME col VALUE t)
+),
+visits AS (
+  SELECT c.id, p.split, p.response,
+         CAST(regexp_extract(col, '^L([0-9]+)_', 1) AS INTEGER) AS line,
+         CAST(regexp_extract(col, '_S([0-9]+)_', 1) AS INTEGER) AS station,
+         min(t) AS t_start, max(t) AS t_end, count(*) AS n_obs
+  FROM date_cells c JOIN products p ON c.id = p.id
+  WHERE NOT isnan(t)
+  GROUP BY c.id, p.split, p.response, line, station
+)"""
+
+PRODUCT_LABELS_SQL = "WITH " + PRODUCTS_CTE + "\nSELECT id, split, response FROM products"
+
+STATION_VISITS_SQL = "WITH " + VISITS_CTE + """
+SELECT id, split, line, station, 'L' || line || '_S' || station AS station_key,
+       t_start, t_end, t_end - t_start AS dwell, n_obs
+FROM visits"""

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantline.operators.ingest import VISITS_CTE
 from plantline.functions.stats import (
     attach_scalars, div_or, global_dense_rank, minmax_scaled, safe_div, small_dense_rank,
 )
@@ -214,3 +215,67 @@ def throughput_efficiency(flows: DataFrame) -> DataFrame:
         F.sum("wait_events").cast("long").alias("wait_events"),
         safe_div(F.count(F.when(lab & (F.col("response") == 1), 1)) * 100.0,
                  F.count(F.when(lab, 1))).alias("failure_pct"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) used by the tests.
+
+
+TRANSITIONS_CTE = VISITS_CTE + """,
+ordered AS (
+  SELECT id, split, response, 'L' || line || '_S' || station AS station_key, t_start, t_end,
+         row_number() OVER w AS seq,
+         lead('L' || line || '_S' || station) OVER w AS to_station,
+         lead(t_start) OVER w AS next_start
+  FROM visits WINDOW w AS (PARTITION BY id ORDER BY t_start, line, station)
+),
+trans AS (
+  SELECT id, split, response, seq, station_key AS from_station, to_station,
+         greatest(next_start - t_end, 0) AS wait
+  FROM ordered WHERE to_station IS NOT NULL
+)"""
+
+TRANSITIONS_SQL = "WITH " + TRANSITIONS_CTE + """
+SELECT id, split, CAST(seq AS INTEGER) AS seq, from_station, to_station, wait FROM trans"""
+
+TRANSITION_STATS_SQL = "WITH " + TRANSITIONS_CTE + """
+SELECT split, from_station, to_station, count(*) AS count, sum(wait) AS wait_sum,
+       avg(wait) AS wait_mean, quantile_cont(wait, 0.5) AS wait_median,
+       quantile_cont(wait, 0.9) AS wait_p90, max(wait) AS wait_max,
+       count(*) FILTER (WHERE wait > 0) AS positive_waits,
+       count(*) FILTER (WHERE split = 'train' AND response IS NOT NULL) AS labelled,
+       count(*) FILTER (WHERE split = 'train' AND response = 1) AS failures
+FROM trans GROUP BY 1, 2, 3"""
+
+PROCESS_MAP_SQL = "WITH " + TRANSITIONS_CTE + """
+SELECT from_station, to_station, count(*) AS count, sum(wait) / count(*) AS mean_wait,
+       count(*) FILTER (WHERE wait > 0)::DOUBLE / count(*) AS positive_wait_rate,
+       100.0 * count(*) FILTER (WHERE split = 'train' AND response = 1)
+         / nullif(count(*) FILTER (WHERE split = 'train' AND response IS NOT NULL), 0) AS failure_pct
+FROM trans GROUP BY 1, 2"""
+
+STATION_DWELL_SQL = "WITH " + VISITS_CTE + """
+SELECT split, 'L' || line || '_S' || station AS station_key, count(*) AS products,
+       sum(t_end - t_start) AS dwell_sum, avg(t_end - t_start) AS dwell_mean,
+       quantile_cont(t_end - t_start, 0.5) AS dwell_median,
+       quantile_cont(t_end - t_start, 0.9) AS dwell_p90,
+       count(*) FILTER (WHERE split = 'train' AND response IS NOT NULL) AS labelled,
+       count(*) FILTER (WHERE split = 'train' AND response = 1) AS failures
+FROM visits GROUP BY 1, 2"""
+
+THROUGHPUT_EFFICIENCY_SQL = "WITH " + TRANSITIONS_CTE + """,
+pv AS (SELECT id, sum(t_end - t_start) AS productive FROM visits GROUP BY id),
+pt AS (SELECT id, sum(wait) AS wait, count(*) FILTER (WHERE wait > 0) AS ev FROM trans GROUP BY id),
+flows AS (
+  SELECT p.id, p.split, p.response, coalesce(pt.wait, 0) AS wait,
+         coalesce(pv.productive, 0) AS productive, coalesce(pt.ev, 0) AS ev
+  FROM products p LEFT JOIN pv USING (id) LEFT JOIN pt USING (id)
+),
+eff AS (SELECT *, coalesce(productive / nullif(productive + wait, 0), 0) AS efficiency FROM flows)
+SELECT split, count(*) AS products, avg(efficiency) AS efficiency_mean,
+       quantile_cont(efficiency, 0.5) AS efficiency_median, avg(wait) AS wait_mean,
+       quantile_cont(wait, 0.5) AS wait_median, quantile_cont(wait, 0.9) AS wait_p90,
+       CAST(sum(ev) AS BIGINT) AS wait_events,
+       100.0 * count(*) FILTER (WHERE split = 'train' AND response = 1)
+         / nullif(count(*) FILTER (WHERE split = 'train' AND response IS NOT NULL), 0) AS failure_pct
+FROM eff GROUP BY split"""

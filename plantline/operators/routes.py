@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.functions.stats import div_or, safe_div
+from plantline.operators.ingest import VISITS_CTE
 
 
 def route_summary(products: DataFrame, visits: DataFrame, stations: DataFrame) -> DataFrame:
@@ -185,3 +186,26 @@ def route_features(routes: DataFrame, visits: DataFrame) -> DataFrame:
                     "processing_time", "wait_sum", "wait_mean", "wait_max", "wait_count",
                     "delay_ratio", "station_count", "line_count", "span", "density",
                     "line_switches", "complexity"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) used by the tests.
+
+
+TIMING_FEATURES_SQL = "WITH " + VISITS_CTE + """,
+per AS (SELECT id, min(t_start) AS s, max(t_end) AS e, sum(t_end - t_start) AS d
+        FROM visits GROUP BY id)
+SELECT p.id, p.split, per.s AS start_time, per.e AS end_time, per.e - per.s AS cycle_time,
+       coalesce(per.d, 0) AS processing_time
+FROM products p LEFT JOIN per USING (id)"""
+
+WAITING_FEATURES_SQL = "WITH " + VISITS_CTE + """,
+g AS (SELECT id, t_start - lag(t_end) OVER (PARTITION BY id ORDER BY line, station) AS gap FROM visits),
+agg AS (SELECT id, sum(gap) FILTER (WHERE gap > 0) AS ws, avg(gap) FILTER (WHERE gap > 0) AS wm,
+               max(gap) FILTER (WHERE gap > 0) AS wx, count(*) FILTER (WHERE gap > 0) AS wc
+        FROM g GROUP BY id),
+cyc AS (SELECT id, max(t_end) - min(t_start) AS cycle FROM visits GROUP BY id)
+SELECT p.id, coalesce(ws, 0) AS wait_sum, coalesce(wm, 0) AS wait_mean, coalesce(wx, 0) AS wait_max,
+       CAST(coalesce(wc, 0) AS INTEGER) AS wait_count,
+       CASE WHEN cycle > 0 THEN coalesce(ws, 0) / cycle ELSE 0 END AS delay_ratio
+FROM products p LEFT JOIN agg USING (id) LEFT JOIN cyc USING (id)"""
