@@ -9,11 +9,11 @@ interpolation), independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.operators.ingest import VISITS_CTE
+from plantline.session import shared_checkpoint_dir
 from plantline.functions.stats import (
     attach_scalars, div_or, global_dense_rank, minmax_scaled, safe_div, small_dense_rank,
 )
@@ -183,7 +183,8 @@ def critical_paths(variants: DataFrame, bottlenecks: DataFrame, prior_weight: fl
     stations = (r.select("route", F.explode(F.split("route", ">")).alias("station_key"))
                 .join(F.broadcast(bottlenecks.select("station_key", "score")), "station_key")
                 .groupBy("route").agg(F.max("score").alias("worst_bottleneck")))
-    r = attach_scalars(r.join(stations, "route", "left"), base).persist(StorageLevel.MEMORY_AND_DISK)
+    shared_checkpoint_dir(r.sparkSession)
+    r = attach_scalars(r.join(stations, "route", "left"), base).checkpoint(eager=True)
     smoothed = safe_div(F.col("failures") + F.lit(prior_weight) * F.col("__p"),
                         F.col("labelled") + F.lit(prior_weight))
     r = (r.withColumn("smoothed_lift", safe_div(smoothed, F.col("__p")))
@@ -195,8 +196,7 @@ def critical_paths(variants: DataFrame, bottlenecks: DataFrame, prior_weight: fl
     raw = F.lit(100.0) * sum((F.lit(wt) * F.col(f"mm_{c}") for c, wt in CRITICAL_PATH_WEIGHTS.items()),
                              F.lit(0.0))
     supported = (F.col("products") >= min_products) & (F.col("labelled") >= min_labelled)
-    r = (r.withColumn("score", F.when(supported, raw).otherwise(raw * F.lit(damping)))
-         .persist(StorageLevel.MEMORY_AND_DISK))
+    r = r.withColumn("score", F.when(supported, raw).otherwise(raw * F.lit(damping))).checkpoint(eager=True)
     ranked = global_dense_rank(r, "score")
     return ranked.select("route", "products", "labelled", "failures", "smoothed_lift",
                          "worst_bottleneck", "score", "rank")

@@ -46,7 +46,6 @@ def data_quality_profile(wide_tables: dict[tuple[str, str], DataFrame]) -> DataF
     """Rows, columns, missing cells and labels of every wide table."""
     out = None
     for (split, dataset), df in sorted(wide_tables.items()):
-        feats = feature_columns(df)
         has_target = LABEL_COLUMN in df.columns
         n_feat = len([c for c in df.columns if c not in (ID_COLUMN, LABEL_COLUMN)])
         rows = df.agg(F.count(F.lit(1)).alias("rows"),
@@ -65,7 +64,6 @@ def data_quality_profile(wide_tables: dict[tuple[str, str], DataFrame]) -> DataF
             F.when(cells > 0, F.round((cells - F.col("present")) * 100.0 / cells, 4))
             .otherwise(F.lit(0.0)).alias("missing_pct"),
             "missing_labels"))
-        del feats
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -17,11 +17,12 @@ import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantline.session import shared_checkpoint_dir
+
 FEATURE_NAME = re.compile(r"L(\d+)_S(\d+)_([FD])(\d+)")
 ID_COLUMN = "Id"
 LABEL_COLUMN = "Response"
@@ -132,19 +133,22 @@ class Plant:
             self._cache[key] = self.spark.read.parquet(self.path(name))
         return self._cache[key]
 
-    persist_shared: bool = True
+    materialize_shared: bool = True
 
     def memo(self, key: str, build, shared: bool = False):
-        """Build a derived table once; ``shared`` hub tables are persisted.
+        """Build a derived table once; ``shared`` hub tables are checkpointed.
 
-        Hub tables (products, visits, routes) feed many branches of one plan;
-        persisting them (memory, spilling to disk) keeps each branch from
-        re-reading the wide tables.  Lost blocks are recomputed from lineage.
+        Hub tables (products, visits, routes, ...) feed many branches of one
+        plan.  Checkpointing them to the session's checkpoint folder (a
+        shared file system on a cluster) cuts their lineage: later plans scan
+        the saved table instead of re-deriving it from the wide tables, stay
+        small to plan, and survive the loss of an executor.
         """
         if key not in self._cache:
             df = build()
-            if shared and self.persist_shared:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            if shared and self.materialize_shared:
+                shared_checkpoint_dir(self.spark)
+                df = df.checkpoint(eager=True)
             self._cache[key] = df
         return self._cache[key]
 
