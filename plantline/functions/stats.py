@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantline.session import shared_checkpoint_dir
+
 
 def safe_div(num, den) -> Column:
     """num / den, null when den is 0 or null (ANSI-safe)."""
@@ -36,7 +38,7 @@ def minmax_scaled(df: DataFrame, columns: Sequence[str], prefix: str = "mm_",
     Nulls count as 0 when ``null_as_zero`` is set.  For tables whose size is
     fixed by the plant layout (``bounded``) the bounds come from a window over
     the table; otherwise one global aggregate row carries every min and max
-    and is broadcast back, so the input should be persisted by the caller.
+    and is broadcast back, so the input should be checkpointed by the caller.
     """
     src = {c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if null_as_zero
                else F.col(c).cast("double")) for c in columns}
@@ -89,6 +91,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "pos",
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("__part", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
+    # partition ids must mean the same thing to both readers below, so the
+    # numbered rows are saved once (adaptive execution may coalesce the range
+    # shuffle differently per reader)
+    shared_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     local = ranged.withColumn("__local", F.col("__mid") - (F.col("__part").cast("long") * F.lit(1 << 33)))
     counts = local.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.functions.stats import global_row_number
+from plantline.session import shared_checkpoint_dir
 
 ORDERINGS = ("id", "start", "end")
 OFFSETS = (-2, -1, 1, 2)
@@ -107,7 +108,9 @@ def ordered_scan(df: DataFrame, order: Sequence[Column], value: str, how: str, n
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     ranged = df.repartitionByRange(n, *order).withColumn("__p", F.spark_partition_id())
     local_w = Window.partitionBy("__p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("__loc", agg(value).over(local_w))
+    # saved once so that both readers see the same partition ids
+    shared_checkpoint_dir(spark)
+    local = ranged.withColumn("__loc", agg(value).over(local_w)).checkpoint(eager=True)
     totals = local.groupBy("__p").agg(agg(value).alias("__tot"))
     carry = totals.select("__p", agg("__tot").over(
         Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
