@@ -104,7 +104,7 @@ FEATURE_DICTIONARY = [
 
 def route_feature_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-product timing, waiting and complexity features, written partitioned by split."""
-    p = Plant(spark, base_dir)
+    p = R._plant(spark, base_dir)
     feats = routes.route_features(R.route_table(p), ingest.visits_of(p))
     dup = feats.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
     missing = ingest.products_of(p).join(feats, "id", "left_anti").limit(1).count()

@@ -8,6 +8,8 @@ operators directly.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,24 @@ from plantline.operators import failure, ingest, process, quality, routes
 from plantline.sources.plant import Plant, feature_columns
 
 
+_CONTEXTS: dict[tuple, Plant] = {}
+
+
 def _plant(spark: SparkSession, base_dir: str) -> Plant:
-    return Plant(spark, base_dir)
+    """The plant context for a folder, shared by the reports of one session.
+
+    Derived hub tables are checkpointed once per session and folder and
+    reused by every later report; a change to any table file (its
+    modification time) starts a fresh context.
+    """
+    folder = os.path.abspath(base_dir)
+    stamp = tuple(sorted((f, os.path.getmtime(os.path.join(folder, f)))
+                         for f in os.listdir(folder) if f.endswith(".parquet"))) \
+        if os.path.isdir(folder) else ()
+    key = (spark.sparkContext.applicationId, folder, stamp)
+    if key not in _CONTEXTS:
+        _CONTEXTS[key] = Plant(spark, base_dir)
+    return _CONTEXTS[key]
 
 
 def route_table(p: Plant) -> DataFrame:
