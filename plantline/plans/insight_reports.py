@@ -85,6 +85,21 @@ def trajectory_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.trajectory_features(ingest.visits_of(p), ingest.products_of(p), propagated_table(p))
 
 
+def route_candidates(p: Plant) -> DataFrame:
+    return p.memo("route_candidates", lambda: risk.propagation_routes(
+        risk.edge_risk(process_map_of(p), critical_table(p)), critical_table(p)), shared=True)
+
+
+def propagation_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Beam-searched high-risk station paths of 4 to 6 stations from the 15 most critical stations."""
+    return route_candidates(_plant(spark, base_dir))
+
+
+def diverse_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to 50 top routes whose station sets overlap earlier kept routes by less than 0.75 Jaccard."""
+    return risk.diverse_routes(route_candidates(_plant(spark, base_dir)))
+
+
 def knowledge_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodes and edges of the plant knowledge graph in one table (element = node or edge)."""
     p = _plant(spark, base_dir)
