@@ -79,3 +79,26 @@ def reconstruction_scores(spark: SparkSession, base_dir: str, n_features: int =
     wide = models.wide_matrix(scaled, chosen)
     scores = models.reconstruction_scores(wide, chosen, passing)
     return products_of(p).select("id", "split").join(scores, "id")
+
+
+def isolation_scores(spark: SparkSession, base_dir: str, trees: int = 260, sample_size: int = 256,
+                     seed: int = 42) -> DataFrame:
+    """Isolation-forest score of every product over all numeric features; higher is stranger.
+
+    The forest is grown on passing training products only, after infinities
+    are nulled, medians imputed and features z-scored with passing-product
+    statistics.
+    """
+    from plantline.operators import isolation
+    from plantline.operators.ingest import products_of
+    p = _plant(spark, base_dir)
+    train, test = p.wide("train", "numeric"), p.wide("test", "numeric")
+    feats = [c for c in train.columns if c not in (ID_COLUMN, "Response") and c in test.columns]
+    both = (train.select(F.col(ID_COLUMN).alias("id"), *feats)
+            .unionByName(test.select(F.col(ID_COLUMN).alias("id"), *feats)))
+    passing = train.where(F.col("Response") == 0).select(F.col(ID_COLUMN).alias("id"), *feats)
+    scaled = isolation.clean_and_scale(both, feats, passing)
+    reference = scaled.join(passing.select("id"), "id", "left_semi")
+    forest = isolation.fit_forest(reference, feats, trees, sample_size, seed)
+    scores = isolation.score(scaled, feats, forest, sample_size)
+    return products_of(p).select("id", "split").join(scores, "id")
