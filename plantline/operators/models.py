@@ -13,7 +13,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark.ml.classification import (
-    GBTClassifier, LogisticRegression, RandomForestClassifier,
+    GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
 )
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -49,11 +49,34 @@ def make_estimator(kind: str, **params):
                                       minInstancesPerNode=params.get("min_leaf", 10),
                                       seed=params.get("seed", 42), **common)
     if kind == "boosted":
+        extra = {}
+        if params.get("validation_col"):
+            extra["validationIndicatorCol"] = params["validation_col"]
         return GBTClassifier(maxIter=params.get("rounds", 220), stepSize=params.get("rate", 0.05),
-                             maxDepth=params.get("depth", 4), seed=params.get("seed", 42), **common)
+                             maxDepth=params.get("depth", 4), seed=params.get("seed", 42),
+                             minInstancesPerNode=params.get("min_leaf", 1),
+                             subsamplingRate=params.get("subsample", 1.0),
+                             featureSubsetStrategy=str(params.get("colsample", "all")), **extra, **common)
+    if kind == "linear_svc":
+        return LinearSVC(maxIter=params.get("max_iter", 100), regParam=params.get("reg", 0.01), **common)
     raise ValueError(f"unknown model kind {kind}")
 
 
+def positive_score(predictions: DataFrame) -> F.Column:
+    """Score of the failure class: the probability when the model has one, else the raw margin."""
+    if "probability" in predictions.columns:
+        return vector_to_array("probability")[1]
+    return vector_to_array("rawPrediction")[1]
+
+
+def evaluate(scored: DataFrame) -> DataFrame:
+    """Best-MCC threshold metrics and ranking metrics of (model, id, score, response) rows."""
+    best = evaluation.best_threshold(scored)
+    rank = evaluation.ranking_metrics(scored)
+    return best.join(rank, "model").select("model", "threshold", "mcc", "precision", "recall",
+                                           "pr_auc", "roc_auc")
+
+
 def fit_and_evaluate(data: DataFrame, kind: str, name: str | None = None, **params):
     """Fit on fold 'train', score fold 'validation'; return (model, scores, metrics row)."""
     name = name or kind
@@ -62,8 +85,8 @@ def fit_and_evaluate(data: DataFrame, kind: str, name: str | None = None, **para
     t0 = time.time()
     model = make_estimator(kind, **params).fit(train)
     fit_seconds = time.time() - t0
-    scored = model.transform(valid).select(
-        F.lit(name).alias("model"), "id", vector_to_array("probability")[1].alias("score"), "response")
+    out = model.transform(valid)
+    scored = out.select(F.lit(name).alias("model"), "id", positive_score(out).alias("score"), "response")
     best = evaluation.best_threshold(scored)
     rank = evaluation.ranking_metrics(scored)
     sizes = data.groupBy().agg(F.count(F.when(F.col("fold") == "train", 1)).alias("n_train"),

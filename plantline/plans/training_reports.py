@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,3 +104,122 @@ def isolation_scores(spark: SparkSession, base_dir: str, trees: int = 260, sampl
     forest = isolation.fit_forest(reference, feats, trees, sample_size, seed)
     scores = isolation.score(scaled, feats, forest, sample_size)
     return products_of(p).select("id", "split").join(scores, "id")
+
+
+# -- tuning, family, stacked and grid experiments ------------------------------
+
+def all_product_vectors(p: Plant) -> DataFrame:
+    """Scaled feature vector of every product (labelled or not), in the model feature order."""
+    from pyspark.ml.feature import VectorAssembler
+    _data, feats = model_data(p)
+    wide = models.wide_matrix(p._cache["scaled"], feats)
+    return VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(wide) \
+        .select("id", "features")
+
+
+def graph_feature_data(p: Plant) -> tuple[DataFrame, int]:
+    """Model data with route-risk exposure and trajectory features appended to the vector."""
+    from pyspark.ml.feature import VectorAssembler
+    from plantline.plans import insight_reports
+    data, feats = model_data(p)
+    expo = insight_reports.route_exposure(p.spark, p.base_dir).drop("split")
+    traj = insight_reports.trajectory_features(p.spark, p.base_dir).drop("split")
+    extra = [c for c in expo.columns if c != "id"] + [c for c in traj.columns if c != "id"]
+    joined = (data.withColumnRenamed("features", "__base").join(expo, "id", "left").join(traj, "id", "left")
+              .fillna(0.0, subset=extra))
+    out = p.memo("graph_feature_data", lambda: VectorAssembler(
+        inputCols=["__base", *extra], outputCol="features", handleInvalid="keep")
+        .transform(joined).drop("__base", *extra), shared=True)
+    return out, len(feats) + len(extra)
+
+
+def tune_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four boosted-tree configurations on two feature sets (model matrix, and with route-risk
+    features), each stopped early on the validation fold; the best by validation MCC is flagged."""
+    from plantline.operators import experiments
+    p = _plant(spark, base_dir)
+
+    def build():
+        data, feats = model_data(p)
+        return experiments.tune_boosted({"matrix": (data, len(feats)),
+                                         "matrix_with_route_risk": graph_feature_data(p)})
+    return p.memo("tuning", build, shared=True)
+
+
+def global_validation_scores(p: Plant) -> DataFrame:
+    _m, scores, _metrics, _f = _fit(p, "boosted")
+    return scores.select("id", "score")
+
+
+def family_models(spark: SparkSession, base_dir: str, min_rows: int = 2500, min_failures: int = 20) -> DataFrame:
+    """Per k-means product family: its own boosted model when large enough, else the global score."""
+    from plantline.operators import experiments
+    from plantline.plans.family_reports import product_families
+    p = _plant(spark, base_dir)
+    data, _feats = model_data(p)
+    return experiments.family_models(data, product_families(p), global_validation_scores(p),
+                                     min_rows=min_rows, min_failures=min_failures)
+
+
+def order_feature_table(p: Plant) -> DataFrame:
+    """Per product: neighbour labels and failure counts in three production orders, and the
+    time to the previous, next and nearest failure."""
+    from plantline.operators import ordering
+    from plantline.plans import model_reports
+    nf = model_reports.neighbor_failures(p.spark, p.base_dir)
+    value_cols = [c for c in nf.columns if c not in ("ordering", "id")]
+    wide = nf.groupBy("id").pivot("ordering", list(ordering.ORDERINGS)).agg(
+        *[F.first(c).alias(c) for c in value_cols])
+    dist = model_reports.failure_distance(p.spark, p.base_dir)
+    timing = model_reports.timing_of(p)
+    return (wide.join(dist.select("id", *[c for c in dist.columns if c not in ("id", "t")]), "id", "left")
+            .join(timing.select("id", "start_time", "end_time"), "id", "left"))
+
+
+def stacked_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted second stage on the logistic base probability plus production-order features."""
+    from plantline.operators import experiments
+    from pyspark.ml.functions import vector_to_array
+    p = _plant(spark, base_dir)
+    base_model, _s, _m, _f = _fit(p, "logistic")
+    base = p.memo("base_probability", lambda: base_model.transform(all_product_vectors(p)).select(
+        "id", vector_to_array("probability")[1].alias("base_probability")), shared=True)
+    order = order_feature_table(p)
+    feats = [c for c in order.columns if c != "id"]
+    order = p.memo("order_features", lambda: order.select(
+        "id", *[F.col(c).cast("double").alias(c) for c in feats]), shared=True)
+    return experiments.stacked_model(base, order, folds_of(p), rounds=60, rate=0.1, depth=5, min_leaf=3)
+
+
+def grid_base(p: Plant) -> tuple[DataFrame, list[str], list[str]]:
+    """Labelled products with every numeric column (non-finite values null) and route timing columns."""
+    from plantline.plans.model_reports import labelled_products
+    from plantline.plans.plant_reports import route_table
+    train = p.wide("train", "numeric")
+    numeric = [c for c in train.columns if c not in (ID_COLUMN, "Response")]
+    finite = [F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), F.col(c)).alias(c) for c in numeric]
+    route = route_table(p).select("id", "start_time", "end_time", "cycle_time", "processing_time",
+                                  F.col("station_count").cast("double").alias("station_count"),
+                                  F.col("line_count").cast("double").alias("line_count"))
+    other = ["start_time", "end_time", "cycle_time", "processing_time", "station_count", "line_count"]
+    base = p.memo("grid_base", lambda: labelled_products(p).join(
+        train.select(F.col(ID_COLUMN).alias("id"), *finite), "id").join(route, "id", "left"), shared=True)
+    return base, numeric, other
+
+
+def experiment_grid(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                    shares=None, gates=None, grid_models=None, parallelism: int = 4) -> DataFrame:
+    """Train shares x present-rate gates x models; resumes from the run log and refits the winner.
+
+    The run log lives in the job folder (by default under the session's
+    checkpoint folder), so a stopped grid picks up where it stopped.
+    """
+    from plantline.operators import experiments
+    from plantline.plans.jobs import job_folder
+    p = _plant(spark, base_dir)
+    base, numeric, other = grid_base(p)
+    log_dir = os.path.join(job_folder(spark, "experiment_grid", base_dir, out_dir), "runs")
+    return experiments.run_grid(
+        spark, base, lambda fold: selection.numeric_signal(p.wide("train", "numeric"), fold), numeric, other,
+        log_dir, shares=shares or experiments.GRID_SHARES, gates=gates or experiments.GRID_GATES,
+        grid_models=grid_models or experiments.GRID_MODELS, parallelism=parallelism)
