@@ -172,3 +172,54 @@ def product_family_discovery(spark: SparkSession, base_dir: str, out_dir: str |
         "cluster_diagnostics": family_reports.cluster_diagnostics,
     }
     return run_reports(spark, base_dir, reports, "product_families", out_dir)
+
+
+MODEL_KINDS = ("logistic", "forest", "boosted")
+
+
+def failure_model_training(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Modelling job: select features, build and split the model matrix, fit and compare the
+    logistic, forest and boosted models, keep the best by validation MCC with its threshold,
+    score every test product and export ``Id,Response`` alerts.
+
+    Writes the selected numeric columns, learned categorical levels, model
+    comparison, validation scores and test predictions as tables, and the
+    export as CSV; returns one row per written output with its row count.
+    """
+    from pyspark.ml.functions import vector_to_array
+    from plantline.operators import reporting, selection
+    from plantline.plans import model_reports, training_reports as TR
+    p = R._plant(spark, base_dir)
+    out = job_folder(spark, "failure_model_training", base_dir, out_dir)
+    signal = selection.numeric_signal(p.wide("train", "numeric"), model_reports.training_fold(p))
+    fits = {kind: TR._fit(p, kind) for kind in MODEL_KINDS}
+    comparison = None
+    for kind, (_model, _scores, metrics, _feats) in fits.items():
+        comparison = metrics if comparison is None else comparison.unionByName(metrics)
+    best = comparison.orderBy(F.col("mcc").desc_nulls_last(), F.col("pr_auc").desc_nulls_last(),
+                              F.col("model")).first()
+    chosen_model = fits[best["model"]][0]
+    threshold = float(best["threshold"]) if best["threshold"] is not None else 0.5
+    test_ids = ingest.products_of(p).where(F.col("split") == "test").select("id")
+    vectors = TR.all_product_vectors(p).join(test_ids, "id", "left_semi")
+    predicted = chosen_model.transform(vectors).select(
+        "id", vector_to_array("probability")[1].alias("probability"))
+    predictions = predicted.select(
+        "id", "probability", (F.col("probability") >= F.lit(threshold)).cast("int").alias("alert"),
+        F.lit(best["model"]).alias("model"), F.lit(threshold).alias("threshold"))
+    validation = None
+    for _model, scores, _metrics, _feats in fits.values():
+        validation = scores if validation is None else validation.unionByName(scores)
+    tables = {
+        "selected_numeric": selection.select_numeric(signal),
+        "learned_levels": model_reports.learned_levels(p),
+        "model_comparison": comparison.withColumn("selected", F.col("model") == F.lit(best["model"])),
+        "validation_scores": validation,
+        "test_predictions": predictions,
+    }
+    written = write_tables(spark, tables, out)
+    saved = spark.read.parquet(os.path.join(out, "test_predictions"))
+    export = os.path.join(out, "export")
+    reporting.export_predictions(saved, export).collect()
+    return written.unionByName(spark.createDataFrame(
+        [("export", spark.read.option("header", True).csv(export).count())], "table string, rows bigint"))
