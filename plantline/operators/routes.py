@@ -145,8 +145,17 @@ def line_features(products: DataFrame, visits: DataFrame, line_columns: dict[int
 
 
 def signature_column(positions: str, n_stations: int):
-    """Upper-case hex of the visited-station bit set, MSB first, padded bytes."""
+    """Upper-case hex of the visited-station bit set, MSB first, padded bytes.
+
+    Up to 56 stations (7 bytes) the set is one 64-bit mask built by a single
+    ``aggregate`` (station position p sets bit ``8 * bytes - 1 - p``); larger
+    plants build the hex one byte at a time.
+    """
     n_bytes = max(1, (n_stations + 7) // 8)
+    if n_bytes <= 7:
+        top = 8 * n_bytes - 1
+        mask = F.expr(f"aggregate({positions}, 0L, (acc, p) -> acc | shiftleft(1L, {top} - p))")
+        return F.upper(F.lpad(F.hex(mask), 2 * n_bytes, "0"))
     parts = []
     def in_byte(b):
         return lambda p: F.floor(p / 8) == F.lit(b)

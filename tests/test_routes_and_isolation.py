@@ -143,3 +143,12 @@ def test_clean_and_scale_imputes_reference_medians(spark):
     out = {r["id"]: r["v"] for r in isolation.clean_and_scale(df, ["v"], df.where(F.col("id") <= 2)).collect()}
     assert out[1] == pytest.approx(-1.0) and out[2] == pytest.approx(1.0)
     assert out[3] == out[4] == out[5] == pytest.approx(out[1])
+
+
+def test_route_signature_is_msb_first_hex_of_the_station_set(spark):
+    from plantline.operators.routes import signature_column
+    df = spark.createDataFrame([([0, 9, 29],), ([],), ([7, 8],)], "positions array<int>")
+    small = [r[0] for r in df.select(signature_column("positions", 30)).collect()]
+    assert small == ["80400004", "00000000", "01800000"]
+    wide = [r[0] for r in df.select(signature_column("positions", 60)).collect()]
+    assert wide == ["8040000400000000", "0000000000000000", "0180000000000000"]
