@@ -147,6 +147,8 @@ def line_features(products: DataFrame, visits: DataFrame, line_columns: dict[int
 def signature_column(positions: str, n_stations: int):
     """Upper-case hex of the visited-station bit set, MSB first, padded bytes.
 
+    ``hex`` already writes upper-case digits, so no case mapping is applied.
+
     Up to 56 stations (7 bytes) the set is one 64-bit mask built by a single
     ``aggregate`` (station position p sets bit ``8 * bytes - 1 - p``); larger
     plants build the hex one byte at a time.
@@ -155,7 +157,7 @@ def signature_column(positions: str, n_stations: int):
     if n_bytes <= 7:
         top = 8 * n_bytes - 1
         mask = F.expr(f"aggregate({positions}, 0L, (acc, p) -> acc | shiftleft(1L, {top} - p))")
-        return F.upper(F.lpad(F.hex(mask), 2 * n_bytes, "0"))
+        return F.lpad(F.hex(mask), 2 * n_bytes, "0")
     parts = []
     def in_byte(b):
         return lambda p: F.floor(p / 8) == F.lit(b)
@@ -165,7 +167,7 @@ def signature_column(positions: str, n_stations: int):
             F.filter(F.col(positions), in_byte(b)),
             F.lit(0), lambda acc, p: acc.bitwiseOR(F.pow(F.lit(2), F.lit(7) - (p % 8)).cast("int")))
         parts.append(F.lpad(F.hex(byte), 2, "0"))
-    return F.upper(F.concat(*parts))
+    return F.concat(*parts)
 
 
 def with_signature(routes: DataFrame, n_stations: int) -> DataFrame:

@@ -14,6 +14,9 @@ def build_session(app: str = "plantline", master: str | None = None,
 
     ANSI mode stays on; operators guard their own divisions.  The session
     time zone is pinned to UTC because every timestamp in the plant data is UTC.
+    Case mapping (``lower`` in the text tokenizer) uses the JVM rather than
+    ICU: ICU's tables take 10-15 s to load in every new JVM, and both give the
+    same result on the plant's text.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -31,6 +34,7 @@ def build_session(app: str = "plantline", master: str | None = None,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("PLANTLINE_DRIVER_MEMORY", "16g"))
         .config("spark.sql.autoBroadcastJoinThreshold", str(32 * 1024 * 1024))
+        .config("spark.sql.icu.caseMappings.enabled", "false")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
