@@ -27,7 +27,7 @@ RUN = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The split of one such run into pieces, each encoded on its own.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
 #: Entries that a worker remembers of pieces and of token pairs; more are worked out anew.
-MOST_KEPT = 400_000
+MOST_KEPT = 250_000
 
 
 class BytePairs:
