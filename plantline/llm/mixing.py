@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantline.session import shared_checkpoint_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -77,8 +79,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_passe
     may hold most rows: only a shard is ever ordered by one task.  Null or empty texts have size 0
     and are not taken.  Rows that repeat a doc_id and a size may swap places, with equal effect.
     """
+    shared_checkpoint_dir(docs.sparkSession)
+    # every step below needs the sizes; counted once, they spare it the texts
     rows = docs.select("doc_id", word_count(F.col("text")).alias("size"), "source",
-                       F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+                       F.xxhash64("doc_id", F.lit(seed)).alias("draw")).checkpoint()
     # one row per source of the mix, whose weights are set by hand
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     goal = targets(sizes, weights, max_passes)

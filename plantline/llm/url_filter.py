@@ -34,7 +34,9 @@ def address_of(url: Column) -> Column:
 
 def rules_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Rules given as (``allow`` or ``block``, host, path prefix)."""
-    return spark.createDataFrame(list(rules), "action string, rule_host string, rule_path string")
+    rows = [F.struct(F.lit(action).alias("action"), F.lit(host).alias("rule_host"), F.lit(path).alias("rule_path"))
+            for action, host, path in rules]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
