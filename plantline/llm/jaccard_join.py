@@ -142,11 +142,11 @@ def _linked(threshold: float, tolerance: float):
     key = ["band", "bucket", "one", "two"]
 
     def pairs_of(end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of rows of one bucket, about a million at a time."""
+        """All pairs of rows of one bucket, some at a time: each needs a few hundred bytes to compare."""
         partners = end - np.arange(len(end)) - 1
         total, low = np.cumsum(partners), 0
         while low < len(end):
-            high = max(low + 1, int(np.searchsorted(total, (total[low - 1] if low else 0) + (1 << 20), side="right")))
+            high = max(low + 1, int(np.searchsorted(total, (total[low - 1] if low else 0) + (1 << 17), side="right")))
             left = np.repeat(np.arange(low, high), partners[low:high])
             offset = np.arange(len(left)) - np.repeat(np.cumsum(partners[low:high]) - partners[low:high], partners[low:high])
             yield left, left + 1 + offset
