@@ -71,21 +71,24 @@ def element_name(tag: str, attributes: str) -> str:
     return " ".join([tag, *(re.sub(r"\d+", "0", value) for _, value in marks if value)])
 
 
-def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The blocks of text of a page in order: names of the elements around each, its text, characters in links.
+def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, int]]:
+    """The blocks of text of a page in order.
 
+    Each has the names of the elements around it, its text, how much of it stands in links, and how
+    many of the elements were already open around the block before.
     White space is one space, character references are decoded, and markup that is missing or left
     open does no harm.
     """
     path: list[str] = []
     said: list[str] = []
-    linked, in_link, at = 0, 0, 0
+    linked, in_link, at, same = 0, 0, 0, 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], str, int]]:
-        nonlocal linked
+    def block() -> Iterator[tuple[tuple[str, ...], str, int, int]]:
+        nonlocal linked, same
         text = " ".join(html.unescape("".join(said)).split())
         if text:
-            yield tuple(path), text, min(linked, len(text))
+            yield tuple(path), text, min(linked, len(text)), same
+            same = len(path)
         said.clear()
         linked = 0
 
@@ -110,12 +113,14 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if token[2]:
             if tag in tags:
                 del path[len(tags) - 1 - tags[::-1].index(tag):]
+                same = min(same, len(path))
         elif tag not in EMPTY and not token[4].endswith("/"):
             group = LOOSE.get(tag)
             if group and tags and LOOSE.get(tags[-1]) == group:
                 path.pop()
             elif tag in ("h1", "h2", "h3", "h4", "h5", "h6", "div", "ul", "ol", "table", "section") and tags[-1:] == ["p"]:
                 path.pop()
+            same = min(same, len(path))
             path.append(element_name(tag, token[4]))
         in_link = 0
     heard(page[at:])
@@ -125,15 +130,13 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
 def page_tree(page: str) -> Part:
     """A page as a wrapper of its own: elements around text, with what follows itself as a repeated group."""
     root = Part("")
-    open_, names = [root], ()
-    for path, text, linked in read_blocks(page):
-        shared = next((i for i, (a, b) in enumerate(zip(path, names)) if a != b), min(len(path), len(names)))
-        del open_[shared + 1:]
-        for name in path[shared:]:
+    open_ = [root]
+    for path, text, linked, same in read_blocks(page):
+        del open_[same + 1:]
+        for name in path[same:]:
             open_[-1].parts.append(Part(name))
             open_.append(open_[-1].parts[-1])
         open_[-1].parts.append(Part(TEXT, chars=len(text), link_chars=linked))
-        names = path
     return folded(root)
 
 
@@ -281,7 +284,7 @@ def extract_text(pages: DataFrame, salts: int = 32) -> DataFrame:
                         known.clear()
                     known[slots] = {tuple(path) for path in json.loads(slots)}
                 source = page.as_py() or ""
-                blocks = [(path, text) for path, text, _ in read_blocks(source)]
+                blocks = [(path, text) for path, text, *_ in read_blocks(source)]
                 text = [text for path, text in blocks if path in known[slots]]
                 if not text and blocks:
                     own = main_slots(page_tree(source))

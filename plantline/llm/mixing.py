@@ -29,7 +29,7 @@ def targets(sizes: Mapping[str | None, int], weights: Sequence[float], max_passe
     left, open_weight = float(sum(sizes.values())), float(sum(weight.values()))
     # by the share at which each source is full: once one can take its part, all later ones can
     for s in sorted(names, key=lambda s: max_passes * sizes[s] / weight[s]):
-        result[s] = min(max_passes * sizes[s], left * weight[s] / open_weight) if open_weight else 0.0
+        result[s] = min(float(max_passes * sizes[s]), left * weight[s] / open_weight) if open_weight else 0.0
         left, open_weight = left - result[s], open_weight - weight[s]
     return result
 

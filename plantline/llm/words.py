@@ -70,7 +70,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.nda
     words, begin = word_hashes(texts)
     factor = powers(0xD6E8FEB86659FD93, width + 1)[1:]
     runs = np.zeros(len(words), np.uint64)
-    for k in range(width):
+    for k in range(min(width, len(words))):
         runs[:len(words) - k] += words[k:] * factor[k]
     for low, high in zip(begin[:-1], begin[1:], strict=True):
         if high - low >= width:
