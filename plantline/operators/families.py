@@ -18,7 +18,6 @@ with the product count.
 
 from __future__ import annotations
 
-from itertools import combinations
 
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.functions import array_to_vector
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 from plantline.functions.stats import global_dense_rank, global_row_number, safe_div, top_k_per_group
 from plantline.session import shared_checkpoint_dir
 
-MAX_CODE_BITS = 63
 
 
 def presence_vector(positions: str, n_stations: int):
@@ -66,38 +64,36 @@ def hierarchical_families(routes_sig: DataFrame, n_stations: int, k: int = 8,
                                         F.col("family").cast("int").alias("family"))
 
 
-def _route_code(n_bytes: int):
-    return F.conv(F.col("signature"), 16, 10).cast("long")
+def near_routes(points: DataFrame, n_stations: int) -> DataFrame:
+    """Pairs (a, b, wb) of routes that differ in two stations at most, each with itself included.
 
-
-def _flip_masks(n_stations: int, n_bytes: int) -> list[int]:
-    top = 8 * n_bytes - 1
-    bits = [1 << (top - p) for p in range(n_stations)]
-    return [0] + bits + [a | b for a, b in combinations(bits, 2)]
-
-
-def density_families(routes_sig: DataFrame, n_stations: int, min_samples: int = 5,
-                     max_rounds: int = 200) -> DataFrame:
+    Every route states itself and each route one station away; two routes are near exactly when
+    they state a common one.
+    """
+    own = F.array_sort("positions")
+    flip = F.explode(F.sequence(F.lit(-1), F.lit(n_stations - 1))).alias("flip")
+    stated = points.select("signature", "products", own.alias("own"), flip).select(
+        "signature", "products",
+        F.when(F.col("flip") < 0, F.col("own"))
+        .when(F.array_contains("own", F.col("flip")), F.array_remove("own", F.col("flip")))
+        .otherwise(F.array_sort(F.array_append("own", F.col("flip")))).alias("stated"))
+    return (stated.select(F.col("signature").alias("a"), "stated")
+            .join(stated.select(F.col("signature").alias("b"), F.col("products").alias("wb"), "stated"), "stated")
+            .select("a", "b", "wb").distinct())
+
+
+def density_families(routes_sig: DataFrame, n_stations: int, min_samples: int = 5) -> DataFrame:
     """Density clusters of train routes within Hamming distance 2; noise is -1."""
-    n_bytes = max(1, (n_stations + 7) // 8)
-    if 8 * n_bytes > MAX_CODE_BITS:
-        raise ValueError(f"density_families packs routes into one 63-bit code; got {n_stations} stations")
-    spark = routes_sig.sparkSession
-    pts = (distinct_routes(routes_sig, "train").select("signature", "products")
-           .withColumn("code", _route_code(n_bytes)))
-    masks = F.array(*[F.lit(m).cast("long") for m in _flip_masks(n_stations, n_bytes)])
-    probes = pts.select(F.col("signature").alias("a"),
-                        F.explode(F.transform(masks, lambda m: F.col("code").bitwiseXOR(m))).alias("code"))
-    pairs = (probes.join(pts.select(F.col("signature").alias("b"), "code", F.col("products").alias("wb")),
-                         "code").select("a", "b", "wb"))
+    shared_checkpoint_dir(routes_sig.sparkSession)
+    pts = distinct_routes(routes_sig, "train")
+    pairs = near_routes(pts, n_stations).checkpoint(eager=True)
     weight = pairs.groupBy("a").agg(F.sum("wb").alias("nw"))
     cores = weight.where(F.col("nw") >= min_samples).select(F.col("a").alias("signature"))
-    shared_checkpoint_dir(spark)
     core_edges = (pairs.join(cores.withColumnRenamed("signature", "a"), "a", "left_semi")
                   .join(cores.withColumnRenamed("signature", "b"), "b", "left_semi")
                   .select("a", "b")).checkpoint(eager=True)
     labels = cores.select("signature", F.col("signature").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         # one hop of min-label propagation, then pointer jumping (take the label's label)
         hop = (core_edges.join(labels.select(F.col("signature").alias("b"), F.col("label").alias("lb")), "b")
                .groupBy("a").agg(F.min("lb").alias("nl")))

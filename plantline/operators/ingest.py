@@ -172,7 +172,8 @@ def station_rows(date_df: DataFrame, split: str) -> DataFrame:
         parts.append(f"{_sql_str(f'L{line}_S{st}')}, {line}, {st}, {lo}, {hi}, {n}")
     stack = (f"stack({len(parts)}, {', '.join(parts)}) "
              "AS (station_key, line, station, t_start, t_end, n)")
-    row_hash = "xxhash64(" + ", ".join(_q(c) for c in date_df.columns) + ") AS row_hash"
+    # the hash skips nulls, so each column's null flag goes in as well
+    row_hash = "xxhash64(" + ", ".join(f"{_q(c)}, {_q(c)} IS NULL" for c in date_df.columns) + ") AS row_hash"
     return (date_df.selectExpr(f"{_q(ID_COLUMN)} AS id", row_hash, stack).where("n > 0")
             .selectExpr("id", "row_hash", "station_key", "CAST(line AS INT) AS line",
                         "CAST(station AS INT) AS station", "t_start", "t_end", "n"))
@@ -235,6 +236,12 @@ def catalog_of(p: Plant) -> DataFrame:
     return p.memo("catalog", lambda: feature_catalog(p.spark, p.wide_tables))
 
 
+def train_catalog_of(p: Plant) -> DataFrame:
+    """The catalog of the train tables' columns alone."""
+    train = {key: table for key, table in p.wide_tables.items() if key[0] == "train"}
+    return p.memo("train_catalog", lambda: feature_catalog(p.spark, train))
+
+
 def stations_of(p: Plant) -> DataFrame:
     return p.memo("stations", lambda: station_table(p.spark, p.wide_tables, "date"))
 

@@ -141,7 +141,7 @@ def line_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_rates_table(p: Plant, keep_overall: bool = False) -> DataFrame:
     return failure.station_failure_rates(ingest.products_of(p), ingest.visits_of(p),
-                                         ingest.catalog_of(p), keep_overall=keep_overall)
+                                         ingest.train_catalog_of(p), keep_overall=keep_overall)
 
 
 def station_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,15 +44,17 @@ def build_session(app: str = "plantline", master: str | None = None,
 def shared_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the setting is absent, as in a local test session, a fresh folder is
-    created under the system temporary directory and registered; on a cluster
-    the setting must name a shared file system.
+    A local session without the setting, as in tests, gets a fresh folder under the
+    system's temporary directory.  On a cluster the setting must name a shared file
+    system; without it this raises an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="plantline-ckpt-")
     sc.setCheckpointDir(configured)
