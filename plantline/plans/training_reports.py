@@ -208,7 +208,7 @@ def grid_base(p: Plant) -> tuple[DataFrame, list[str], list[str]]:
 
 
 def experiment_grid(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                    shares=None, gates=None, grid_models=None, parallelism: int = 4) -> DataFrame:
+                    shares=None, gates=None, grid_models=None, parallelism: int = 8) -> DataFrame:
     """Train shares x present-rate gates x models; resumes from the run log and refits the winner.
 
     The run log lives in the job folder (by default under the session's
