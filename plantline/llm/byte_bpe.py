@@ -159,8 +159,7 @@ class TextEncoder:
 
     def __init__(self, pairs: BytePairs) -> None:
         self.pairs = pairs
-        pieces = Remembered(self.encode_piece)
-        self.runs = Remembered(lambda run: b"".join(map(pieces.__getitem__, PIECE.findall(run))))
+        self.pieces, self.runs = Remembered(self.encode_piece), Remembered(self.encode_run)
 
     def encode_piece(self, piece: str) -> bytes:
         raw, last = piece.encode(), []
@@ -169,6 +168,11 @@ class TextEncoder:
         self.pairs.extend(raw, last, len(raw))
         return np.array(self.pairs.read_back(raw, last), "<u4").tobytes()
 
+    def encode_run(self, run: str) -> bytes:
+        """A run of one piece is remembered as a run alone."""
+        pieces = PIECE.findall(run)
+        return self.encode_piece(run) if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.runs.__getitem__, RUN.findall(text)))
 

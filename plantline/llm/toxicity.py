@@ -62,9 +62,10 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, passes: int = 3, al
         strength = np.maximum(np.abs(pull[at]) - penalty[at], 0.0)
         return -np.sign(pull[at]) * strength / ((beta + np.sqrt(seen[at])) / alpha + l2)
 
-    rows = [np.append(e, len(pull) - 1) for e in examples]
+    bias = np.int32(len(pull) - 1)
     for _ in range(passes):
-        for at, label in zip(rows, labels, strict=True):
+        for places, label in zip(examples, labels, strict=True):
+            at = np.append(places, bias)
             now = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(now.sum(), -35, 35))) - label
             grown = seen[at] + gradient * gradient
