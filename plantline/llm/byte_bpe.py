@@ -11,7 +11,6 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUN = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The split of one such run into pieces, each encoded on its own.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
-#: Entries that a worker remembers of pieces and of token pairs; more are worked out anew.
+#: Entries that a task remembers of pieces and of token pairs; more are worked out anew.
 MOST_KEPT = 250_000
 
 
@@ -183,9 +182,8 @@ def read_ranks(path: str) -> bytes:
         return lines.read()
 
 
-@lru_cache(maxsize=2)
 def text_encoder(ranks: bytes) -> TextEncoder:
-    """One encoder per worker and vocabulary, so that what it has learnt serves all tasks."""
+    """The encoder of a vocabulary.  Each task makes its own, so that workers hold no memory for it afterwards."""
     pairs = (line.split() for line in ranks.splitlines() if line.strip())
     return TextEncoder(BytePairs({base64.b64decode(token): int(rank) for token, rank in pairs}))
 
