@@ -11,6 +11,7 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUN = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The split of one such run into pieces, each encoded on its own.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
-#: Entries that a task remembers of pieces and of token pairs; more are worked out anew.
+#: Entries that a worker remembers of pieces and of token pairs; more are worked out anew.
 MOST_KEPT = 250_000
 
 
@@ -172,6 +173,10 @@ class TextEncoder:
         pieces = PIECE.findall(run)
         return self.encode_piece(run) if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
 
+    def rest(self) -> None:
+        """Give back the memory of older results; a worker may do other work next."""
+        self.pieces.older, self.runs.older = {}, {}
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.runs.__getitem__, RUN.findall(text)))
 
@@ -182,8 +187,9 @@ def read_ranks(path: str) -> bytes:
         return lines.read()
 
 
+@lru_cache(maxsize=2)
 def text_encoder(ranks: bytes) -> TextEncoder:
-    """The encoder of a vocabulary.  Each task makes its own, so that workers hold no memory for it afterwards."""
+    """One encoder per worker and vocabulary, so that what it has learnt serves all tasks."""
     pairs = (line.split() for line in ranks.splitlines() if line.strip())
     return TextEncoder(BytePairs({base64.b64decode(token): int(rank) for token, rank in pairs}))
 
@@ -207,6 +213,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(begin, len(texts)),
                     "ids": pa.array([encoder.encode(t or "") for t in texts.to_pylist()], pa.binary())})
+        encoder.rest()
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
