@@ -10,6 +10,7 @@ cluster is a shared file system.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,10 @@ Report = Callable[[SparkSession, str], DataFrame]
 def job_folder(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
     if out_dir:
         return out_dir
+    # plants in folders of the same name must not share results
+    whole = os.path.normpath(base_dir)
     return os.path.join(shared_checkpoint_dir(spark), "jobs", job,
-                        os.path.basename(os.path.normpath(base_dir)))
+                        f"{os.path.basename(whole)}-{zlib.crc32(whole.encode()):08x}")
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str,

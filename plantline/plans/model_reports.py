@@ -141,7 +141,12 @@ def requests_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_contract(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monitoring.validate_contract(requests_of(spark, base_dir))
+    """Every request with its verdict; rejected ones are also written to the job's quarantine table."""
+    from plantline.plans.jobs import job_folder
+    requests = requests_of(spark, base_dir)
+    monitoring.quarantine(monitoring.validate_requests(requests)).write.mode("overwrite").parquet(
+        os.path.join(job_folder(spark, "validate_contract", base_dir, None), "quarantine"))
+    return monitoring.validate_contract(requests)
 
 
 def drift_psi(spark: SparkSession, base_dir: str) -> DataFrame:

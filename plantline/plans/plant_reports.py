@@ -68,7 +68,12 @@ def product_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def id_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.id_reconciliation(_plant(spark, base_dir).wide_tables)
+    """Every id with a problem; orphaned and repeated ones are also written to the job's quarantine table."""
+    from plantline.plans.jobs import job_folder
+    issues = ingest.id_reconciliation(_plant(spark, base_dir).wide_tables)
+    issues.where(F.col("issue") != "absent").write.mode("overwrite").parquet(
+        os.path.join(job_folder(spark, "id_reconciliation", base_dir, None), "quarantine"))
+    return issues
 
 
 def station_visits(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -163,15 +163,15 @@ def family_models(spark: SparkSession, base_dir: str, min_rows: int = 2500, min_
 
 def order_feature_table(p: Plant) -> DataFrame:
     """Per product: neighbour labels and failure counts in three production orders, and the
-    time to the previous, next and nearest failure."""
+    time to the previous, next and nearest failure.  Only labels of the training fold count."""
     from plantline.operators import ordering
     from plantline.plans import model_reports
-    nf = model_reports.neighbor_failures(p.spark, p.base_dir)
+    timing, fold = model_reports.timing_of(p), training_fold(p)
+    nf = ordering.neighbor_failures(ordering.production_positions(timing), fold)
     value_cols = [c for c in nf.columns if c not in ("ordering", "id")]
     wide = nf.groupBy("id").pivot("ordering", list(ordering.ORDERINGS)).agg(
         *[F.first(c).alias(c) for c in value_cols])
-    dist = model_reports.failure_distance(p.spark, p.base_dir)
-    timing = model_reports.timing_of(p)
+    dist = ordering.failure_distance(timing, fold)
     return (wide.join(dist.select("id", *[c for c in dist.columns if c not in ("id", "t")]), "id", "left")
             .join(timing.select("id", "start_time", "end_time"), "id", "left"))
 
