@@ -82,8 +82,11 @@ def near_routes(points: DataFrame, n_stations: int) -> DataFrame:
             .select("a", "b", "wb").distinct())
 
 
-def density_families(routes_sig: DataFrame, n_stations: int, min_samples: int = 5) -> DataFrame:
-    """Density clusters of train routes within Hamming distance 2; noise is -1."""
+def density_families(routes_sig: DataFrame, n_stations: int, min_samples: int = 50) -> DataFrame:
+    """Density clusters of train routes within Hamming distance 2; noise is -1.
+
+    A route is core when it and its neighbours have ``min_samples`` products or more.
+    """
     shared_checkpoint_dir(routes_sig.sparkSession)
     pts = distinct_routes(routes_sig, "train")
     pairs = near_routes(pts, n_stations).checkpoint(eager=True)

@@ -50,9 +50,17 @@ def test_density_families_of_many_stations_equal_brute_force(spark):
     cores = {a for a in names if sum(weight[b] for b in near[a]) >= 5}
     rows = [(i, "train", n, sorted(names[n])) for n in names for i in range(weight[n])]
     table = spark.createDataFrame(rows, "id long, split string, signature string, positions array<int>")
-    got = {r["signature"]: r for r in families.density_families(table, 90).collect()}
+    got = {r["signature"]: r for r in families.density_families(table, 90, min_samples=5).collect()}
     assert {n for n in names if got[n]["core"]} == cores
     for a in cores:
         for b in near[a]:
             assert got[b]["family"] == got[a]["family"] or b not in cores and got[b]["family"] >= 0
     assert all(got[n]["family"] == -1 for n in names if not near[n] & cores)
+
+
+def test_density_families_need_fifty_products(spark):
+    routes = {"few": ([0, 1, 2], 49), "enough": ([10, 11, 12], 48), "beside": ([10, 11, 13], 2)}
+    rows = [(i, "train", name, positions) for name, (positions, n) in routes.items() for i in range(n)]
+    table = spark.createDataFrame(rows, "id long, split string, signature string, positions array<int>")
+    got = {r["signature"]: (r["core"], r["family"]) for r in families.density_families(table, 20).collect()}
+    assert got == {"few": (False, -1), "enough": (True, 0), "beside": (True, 0)}
