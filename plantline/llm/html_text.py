@@ -3,17 +3,19 @@
 A wrapper is a union-free regular expression over tags and text, kept as a tree: every element has a
 sequence of parts, and a part may be optional or repeated.  Text parts are slots.  Pages are aligned
 one after the other with the wrapper so far; a part that one side lacks becomes optional, and one that
-follows itself becomes a repeated group.
+follows itself becomes a repeated group.  Beside the tree stands which texts all pages share, place by
+place: they belong to the template, and what varies fills the slots.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -43,6 +45,11 @@ ASIDE_NAME = re.compile(
 MAIN = frozenset(("article", "main"))
 MAIN_NAME = re.compile(r"(?:^|[\s_-])(?:article|article-body|entry-content|main|post|post-body|post-content|story)(?:$|\s)", re.I)
 TEXT = "#text"
+HEADING = re.compile(r"h[1-6](?: |$)")
+#: Elements that running text is made of; lists and tables of links beside them belong to it.
+RUNNING = re.compile(r"(?:#text|p|pre|blockquote|h[1-6])(?: |$)")
+
+Path = tuple[str, ...]
 
 
 @dataclass
@@ -129,9 +136,13 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, int]]:
 
 def page_tree(page: str) -> Part:
     """A page as a wrapper of its own: elements around text, with what follows itself as a repeated group."""
+    return tree_of(read_blocks(page))
+
+
+def tree_of(blocks: Iterable[tuple[Path, str, int, int]]) -> Part:
     root = Part("")
     open_ = [root]
-    for path, text, linked, same in read_blocks(page):
+    for path, text, linked, same in blocks:
         del open_[same + 1:]
         for name in path[same:]:
             open_[-1].parts.append(Part(name))
@@ -186,55 +197,135 @@ def aligned(one: Part, two: Part) -> Part:
                 one.chars + two.chars, one.link_chars + two.link_chars)
 
 
+@lru_cache(10000)
 def is_aside(name: str) -> bool:
     tag, _, marks = name.partition(" ")
     return tag in ASIDE or bool(marks and tag not in ("html", "body") and ASIDE_NAME.search(marks))
 
 
+@lru_cache(10000)
 def is_main(name: str) -> bool:
     tag, _, marks = name.partition(" ")
     return tag in MAIN or bool(marks and tag != "body" and MAIN_NAME.search(marks))
 
 
-def main_slots(wrapper: Part) -> set[tuple[str, ...]]:
-    """Paths of the elements whose text slots hold the main text.
+def digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=6).digest())
+
+
+@dataclass
+class Shared:
+    """The texts (digests) that stand at one path on all of ``pages``, and whether others stand there too."""
+
+    pages: int
+    texts: set[int]
+    varies: bool = False
+
+    def met(self, other: Shared) -> Shared:
+        return Shared(self.pages + other.pages, self.texts & other.texts,
+                      self.varies or other.varies or self.texts != other.texts)
+
+
+@dataclass
+class Wrapper:
+    """The tree of one or more pages of a host, and by path the texts that they share."""
+
+    tree: Part
+    shared: dict[Path, Shared]
+
+    @staticmethod
+    def of(page: str) -> Wrapper:
+        blocks = list(read_blocks(page))
+        shared: dict[Path, Shared] = {}
+        for path, text, *_ in blocks:
+            if not any(map(is_aside, path)):
+                shared.setdefault(path, Shared(1, set())).texts.add(digest(text))
+        return Wrapper(tree_of(blocks), shared)
+
+    def met(self, other: Wrapper) -> Wrapper:
+        shared = self.shared | other.shared
+        for path in self.shared.keys() & other.shared.keys():
+            shared[path] = self.shared[path].met(other.shared[path])
+        return Wrapper(aligned(self.tree, other.tree), shared)
+
+    def packed(self) -> str:
+        return json.dumps([self.tree.packed(), [[path, s.pages, sorted(s.texts), s.varies] for path, s in self.shared.items()]])
+
+    @staticmethod
+    def unpacked(data: str) -> Wrapper:
+        tree, shared = json.loads(data)
+        return Wrapper(Part.unpacked(tree), {tuple(path): Shared(n, set(texts), varies) for path, n, texts, varies in shared})
+
+
+@dataclass
+class Slot:
+    """A path that may hold main text: the texts that pages share there, and whether they are template."""
+
+    shared: frozenset[int]
+    template: bool
+
 
-    Menus, forms and the like are left out wherever they stand.  Of the rest, slots inside an element
-    that names itself the article or main part count.  A host without one has the element that holds
-    most text outside links, reached by going down while one child holds most of it.
+def main_slots(wrapper: Wrapper) -> dict[Path, Slot]:
+    """The paths whose text may be main text.
+
+    Asides and menus are left out: a menu is an element with most of its text in links, unless it is a
+    list or table beside running text.  A text that all pages share is template when nothing else ever
+    stands in its place, outside headings and elements that name themselves the article or main part.
     """
-    slots: dict[tuple[str, ...], int] = defaultdict(int)
+    found: dict[Path, Slot] = {}
+
+    def size(part: Part) -> tuple[int, int]:
+        below = [size(p) for p in part.parts]
+        return part.chars + sum(c for c, _ in below), part.link_chars + sum(k for _, k in below)
 
-    def visit(part: Part, path: tuple[str, ...]) -> None:
+    def visit(part: Part, path: Path) -> None:
+        running = any(RUNNING.match(p.name) for p in part.parts)
         for child in part.parts:
             if child.name == TEXT:
-                slots[path] += max(0, child.chars - 2 * child.link_chars)
+                shared = wrapper.shared[path]
+                alone = not (shared.varies or HEADING.match(path[-1] if path else "") or any(map(is_main, path)))
+                found[path] = Slot(frozenset(shared.texts if shared.pages > 1 else ()), alone)
             elif not is_aside(child.name):
-                visit(child, (*path, child.name))
-
-    visit(wrapper, ())
-    named = {path for path in slots if any(map(is_main, path))}
-    if any(slots[path] for path in named):
-        return named
-    top: tuple[str, ...] = ()
-    while True:
-        below: dict[str, int] = defaultdict(int)
-        for path, chars in slots.items():
-            if path[:len(top)] == top and len(path) > len(top):
-                below[path[len(top)]] += chars
-        name = max(below, key=below.get, default="")
-        if not below or name.partition(" ")[0] in LOOSE or re.match(r"h\d", name) or 2 * below[name] <= sum(
-                chars for path, chars in slots.items() if path[:len(top)] == top):
-            return {path for path in slots if path[:len(top)] == top}
-        top = (*top, name)
+                chars, linked = size(child)
+                listed = child.name.partition(" ")[0] in ("ul", "ol", "dl", "table") or RUNNING.match(child.name)
+                if 2 * linked < chars or running and listed or any(map(is_main, (*path, child.name))):
+                    visit(child, (*path, child.name))
+
+    visit(wrapper.tree, ())
+    return found
+
+
+def main_text(page: str, slots: dict[Path, Slot]) -> list[str]:
+    """The blocks of main text of a page, given the slots of its host.
+
+    If the page has an element that names itself the article or main part, its blocks count, and a title
+    beside it; otherwise all slots do.  Template text is left out, unless it is most of the page: then
+    the pages are copies of each other, and what they share is no template.
+    """
+    blocks = [b for b in read_blocks(page) if not any(map(is_aside, b[0]))]
+    kept = [b for b in blocks if b[0] in slots] or blocks
+    named = {path: next((i for i, name in enumerate(path) if is_main(name)), None) for path, *_ in kept}
+    if any(named[path] is not None and len(text) > 2 * linked for path, text, linked, _ in kept):
+        around = {path[:i] for path, i in named.items() if i is not None}
+        kept = [b for b in kept if named[b[0]] is not None
+                or b[0] and b[0][-1].partition(" ")[0] == "h1" and b[0][:-1] in around]
+    own, template, chars = [], 0, 0
+    for path, text, *_ in kept:
+        slot = slots.get(path)
+        shared = bool(slot and slot.shared) and digest(text) in slot.shared
+        template += len(text) if shared else 0
+        chars += len(text)
+        if not (shared and slot.template):
+            own.append(text)
+    return own if own and 4 * template <= 3 * chars else [text for _, text, *_ in kept]
 
 
 def _merged(wrappers: Iterator[str]) -> str:
     whole = None
     for packed in wrappers:
-        part = Part.unpacked(json.loads(packed))
-        whole = part if whole is None else aligned(whole, part)
-    return json.dumps(whole.packed())
+        part = Wrapper.unpacked(packed)
+        whole = part if whole is None else whole.met(part)
+    return whole.packed()
 
 
 def infer_wrappers(pages: DataFrame, salts: int = 32) -> DataFrame:
@@ -246,12 +337,12 @@ def infer_wrappers(pages: DataFrame, salts: int = 32) -> DataFrame:
     """
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[str, Part] = {}
+            found: dict[str, Wrapper] = {}
             for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-                part = page_tree(page.as_py() or "")
-                found[host] = aligned(found[host], part) if host in found else part
+                part = Wrapper.of(page.as_py() or "")
+                found[host] = found[host].met(part) if host in found else part
             yield pa.record_batch({"host": pa.array(list(found), pa.string()),
-                                   "wrapper": pa.array([json.dumps(p.packed()) for p in found.values()], pa.string())})
+                                   "wrapper": pa.array([p.packed() for p in found.values()], pa.string())})
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [_merged(iter(group["wrapper"]))]})
@@ -267,29 +358,25 @@ def extract_text(pages: DataFrame, salts: int = 32) -> DataFrame:
     """Every row of ``pages`` (``page_id``, ``url``, ``html``) with ``text``, its main text, and ``n_chars``.
 
     Blocks stand in page order, parted by line feeds.  Null pages, and pages without main text, have
-    an empty text.  A page whose blocks stand nowhere in its host's main part is read by itself.
+    an empty text.  A page that has nothing but menus keeps their text.
     """
     chosen = infer_wrappers(pages, salts).mapInPandas(
         lambda groups: (pd.DataFrame({"host": g["host"], "slots": [
-            json.dumps(sorted(main_slots(Part.unpacked(json.loads(w))))) for w in g["wrapper"]]}) for g in groups),
+            json.dumps([[path, sorted(s.shared), s.template] for path, s in main_slots(Wrapper.unpacked(w)).items()])
+            for w in g["wrapper"]]}) for g in groups),
         "host string, slots string").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set[tuple[str, ...]]] = {}
+        known: dict[str, dict[Path, Slot]] = {}
         for batch in batches:
             texts = []
             for page, slots in zip(batch["html"], batch["slots"].to_pylist(), strict=True):
                 if slots not in known:
                     if len(known) > 1000:
                         known.clear()
-                    known[slots] = {tuple(path) for path in json.loads(slots)}
-                source = page.as_py() or ""
-                blocks = [(path, text) for path, text, *_ in read_blocks(source)]
-                text = [text for path, text in blocks if path in known[slots]]
-                if not text and blocks:
-                    own = main_slots(page_tree(source))
-                    text = [text for path, text in blocks if path in own]
-                texts.append("\n".join(text))
+                    known[slots] = {tuple(path): Slot(frozenset(shared), template)
+                                    for path, shared, template in json.loads(slots)}
+                texts.append("\n".join(main_text(page.as_py() or "", known[slots])))
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string()),
                                    "n_chars": pa.array(map(len, texts), pa.int64())})
 
