@@ -48,6 +48,8 @@ TEXT = "#text"
 HEADING = re.compile(r"h[1-6](?: |$)")
 #: Elements that running text is made of; lists and tables of links beside them belong to it.
 RUNNING = re.compile(r"(?:#text|p|pre|blockquote|h[1-6])(?: |$)")
+#: Pages that must share a text before it counts as template wherever it stands; fewer may agree by chance.
+ENOUGH_PAGES = 4
 
 Path = tuple[str, ...]
 
@@ -269,8 +271,9 @@ def main_slots(wrapper: Wrapper) -> dict[Path, Slot]:
     """The paths whose text may be main text.
 
     Asides and menus are left out: a menu is an element with most of its text in links, unless it is a
-    list or table beside running text.  A text that all pages share is template when nothing else ever
-    stands in its place, outside headings and elements that name themselves the article or main part.
+    list or table beside running text.  A text that enough pages share is template.  On fewer pages it
+    is when nothing else ever stands in its place, outside headings and elements that name themselves
+    the article or main part.
     """
     found: dict[Path, Slot] = {}
 
@@ -284,7 +287,8 @@ def main_slots(wrapper: Wrapper) -> dict[Path, Slot]:
             if child.name == TEXT:
                 shared = wrapper.shared[path]
                 alone = not (shared.varies or HEADING.match(path[-1] if path else "") or any(map(is_main, path)))
-                found[path] = Slot(frozenset(shared.texts if shared.pages > 1 else ()), alone)
+                found[path] = Slot(frozenset(shared.texts if shared.pages > 1 else ()),
+                                   shared.pages >= ENOUGH_PAGES or alone)
             elif not is_aside(child.name):
                 chars, linked = size(child)
                 listed = child.name.partition(" ")[0] in ("ul", "ol", "dl", "table") or RUNNING.match(child.name)
