@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from plantline.session import shared_checkpoint_dir
 
+#: Sources with fewer blocks than this, in their documents or their target, are dealt by the word.
+FEW_BLOCKS = 100
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -74,7 +76,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_passe
     A source's documents are dealt to shards of about ``shard_words`` words by a seeded hash, and lie
     there one after the other, in seeded order, cut into equal blocks of about ``block_words`` words.
     Highest quotients first deal the mix's blocks to the sources, then each source's blocks to its
-    shards.  A shard takes all its blocks as often as its quota allows, and for the rest a run of
+    shards.  For a source of few blocks each word is a block, and its target is what it gets, so that it
+    comes near its target too.  A shard takes all its blocks as often as its quota allows, and for the rest a run of
     blocks from a seeded start; as documents lie in random order, so are those chosen.  One source
     may hold most rows: only a shard is ever ordered by one task.  Null or empty texts have size 0
     and are not taken.  Rows that repeat a doc_id and a size may swap places, with equal effect.
@@ -89,19 +92,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_passe
     spark = docs.sparkSession
     parts = spark.createDataFrame(
         [(s, n, goal[s], -(-n // shard_words) or 1, sum(sizes.values()) // block_words or 1,
-          max_passes * n // block_words + max_passes) for s, n in sizes.items()],
-        "source string, source_size long, target double, shards long, seats long, most long")
+          max_passes * n // block_words + max_passes,
+          1 if min(n, goal[s]) < FEW_BLOCKS * block_words else block_words) for s, n in sizes.items()],
+        "source string, source_size long, target double, shards long, seats long, most long, block long")
     dealt = apportion(parts.select("source", "target", "seats", "most"), [], "target", "seats", "most")
     parts = parts.drop("seats", "most").join(dealt.select("source", F.col("quota").alias("blocks")),
-                                             parts["source"].eqNullSafe(dealt["source"]), "left").drop(dealt["source"])
+                                             parts["source"].eqNullSafe(dealt["source"]), "left").drop(dealt["source"]).withColumn(
+        "blocks", F.when(F.col("block") == 1, F.round("target").cast("long")).otherwise(F.col("blocks")))
     plan = F.broadcast(parts.withColumnRenamed("source", "of"))
     placed = rows.join(plan, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").withColumn(
         "shard", F.pmod(F.shiftright("draw", 20), F.col("shards")))
 
     place = ["source", "shard"]
-    shards = placed.groupBy(*place).agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks")).withColumn(
-        "cuts", F.greatest(F.round(F.col("words") / block_words), F.lit(1)).cast("long")).withColumn(
-        "most", max_passes * F.col("cuts"))
+    shards = placed.groupBy(*place).agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"),
+                                        F.first("block").alias("block")).withColumn(
+        "cuts", F.greatest(F.round(F.col("words") / F.col("block")), F.lit(1)).cast("long")).withColumn(
+        "most", max_passes * F.col("cuts")).drop("block")
     quotas = apportion(shards, ["source"], "words", "blocks", "most").select(
         F.col("source").alias("of"), F.col("shard").alias("in"), "words", "cuts", "quota")
     before = Window.partitionBy(*place).orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)

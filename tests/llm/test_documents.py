@@ -91,6 +91,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(i, "w " * 50, "a") for i in range(400)] + [(400, "w " * 20, "b"), (401, "w " * 9, "c"), (402, "w " * 5, "c")]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    for source, size in (("b", 20), ("c", 14)):
+        assert got.loc[got["source"] == source, "taken"].sum() == 3 * size
+    few = mixing.mix_sources(spark.createDataFrame([(1, "w " * 30, "a"), (2, "w " * 30, "b"), (3, "w " * 30, "c")],
+                                                   "doc_id long, text string, source string")).toPandas()
+    assert (abs(few["taken"] - few["target"]) <= 0.5).all() and few["taken"].min() > 0
+
+
 def test_toxicity_finds_insults_in_held_out_texts(spark):
     draw = random.Random(1)
     rows = []
