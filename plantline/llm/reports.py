@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.llm import (
-    byte_bpe, chat_format, exact_dedup, html_text, jaccard_join, mixing, sharding, toxicity, url_filter, vector_search,
+    byte_bpe, chat_format, exact_dedup, html_text, jaccard_join, mixing, prefix_trie, quality, sharding, token_alignment,
+    toxicity, url_filter, vector_search,
 )
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -73,3 +74,25 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return byte_bpe.token_digests(_table(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality score, by a model that has not seen the held-out labels."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    model = quality.fit_quality(docs, labels.where(~quality.held_out(F.col("doc_id"))))
+    return quality.score_quality(docs, model).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are."""
+    return token_alignment.align_tokens(_table(spark, base_dir, "documents"), digests=True).withColumnRenamed(
+        "groups", "groups_sha256")
+
+
+def shared_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prefix trie of all conversations, once each twenty of them share up to three opening turns."""
+    turns = prefix_trie.numbered_turns(_table(spark, base_dir, "conversations"))
+    first = F.col("conv_id") - F.col("conv_id") % 20
+    return prefix_trie.prefix_nodes(prefix_trie.with_shared_openings(turns, first, F.crc32(F.col("conv_id").cast("string")) % 4))
