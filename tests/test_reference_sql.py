@@ -9,7 +9,7 @@ import pytest
 from plantline.operators import failure, ingest, process, routes
 from plantline.plans import plant_reports as R
 
-from conftest import assert_same_rows, data_root, duck_over
+from reference_rows import assert_same_rows, data_root, duck_over
 
 CASES = [
     ("product_labels", R.product_labels, ingest.PRODUCT_LABELS_SQL),
