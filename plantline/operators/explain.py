@@ -1,37 +1,16 @@
-"""Attributions and their summaries: per-product Shapley values of the linear
-failure model, top drivers, station drivers, action plans and feature evidence.
-
-For a linear model on centred (z-scored) features the Shapley value of
-feature j for a product is exactly w_j * z_j, so attributions are one join of
-the long scaled matrix with the coefficient table, over the whole table.
-"""
+"""Summaries of a model's attributions: top drivers, station drivers, action plans and feature evidence."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantline.functions.stats import top_k_per_group
-
 NAME_RE = r"^L(\d+)_S(\d+)_[FD](\d+)"
 TIMING_FEATURES = ("start_time", "end_time", "cycle_time", "processing_time", "wait_sum", "wait_mean",
                    "wait_max", "wait_count", "delay_ratio")
 ROUTE_FEATURES = ("station_count", "line_count", "span", "density", "line_switches", "complexity", "family")
 
 
-def linear_shap(scaled_long: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """(id, feature, attribution) = coefficient x centred value for every product and feature."""
-    return (scaled_long.join(F.broadcast(coefficients), "feature")
-            .select("id", "feature", (F.col("coef") * F.col("value")).alias("attribution")))
-
-
-def coefficient_table(model, features: Sequence[str], spark) -> DataFrame:
-    rows = [(f, float(w)) for f, w in zip(features, model.coefficients.toArray().tolist())]
-    return spark.createDataFrame(rows, "feature string, coef double")
-
-
 def raw_column(feature: Column) -> Column:
     """Strip encoding suffixes (__is_missing, __missing, __eq_<level>) from a feature name."""
     return F.regexp_replace(feature, r"__(is_missing|missing|eq_.*)$", "")
@@ -112,7 +91,3 @@ def station_attribution(drivers: DataFrame) -> DataFrame:
     """Total attribution per station (the station's share of model evidence)."""
     return drivers.where(F.col("station_key").isNotNull()).groupBy("station_key").agg(
         F.sum("mean_abs").alias("shap"))
-
-
-__all__ = ["linear_shap", "coefficient_table", "top_drivers", "station_drivers", "action_plan",
-           "feature_evidence", "station_attribution", "top_k_per_group"]

@@ -6,26 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.operators import explain, graph, ingest, process, risk
-from plantline.plans import graph_reports, model_reports, plant_reports as R, service_reports, training_reports
+from plantline.plans import graph_reports, model_reports, plant_reports as R, root_cause, service_reports, training_reports
 from plantline.plans.plant_reports import _plant
 from plantline.sources.plant import Plant
 
 
-def shap_table(p: Plant) -> DataFrame:
-    def build():
-        model, _s, _m, feats = training_reports._fit(p, "logistic")
-        coefs = explain.coefficient_table(model, feats, p.spark)
-        return explain.linear_shap(p._cache["scaled"], coefs)
-    training_reports.model_data(p)
-    return p.memo("shap", build, shared=True)
-
-
 def drivers_table(p: Plant) -> DataFrame:
-    return p.memo("drivers", lambda: explain.top_drivers(shap_table(p)), shared=True)
-
-
-def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shap_table(_plant(spark, base_dir))
+    return p.memo("drivers", lambda: explain.top_drivers(root_cause.attribution_table(p)), shared=True)
 
 
 def top_drivers(spark: SparkSession, base_dir: str) -> DataFrame:

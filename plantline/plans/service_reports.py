@@ -8,33 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.functions.stats import safe_div
-from plantline.operators import evaluation, ingest, monitoring, process, reporting
-from plantline.plans import plant_reports as R
+from plantline.operators import evaluation, ingest, models, monitoring, process, reporting
+from plantline.plans import plant_reports as R, training_reports
+from plantline.plans.jobs import job_folder
 from plantline.plans.plant_reports import _plant
-from plantline.session import shared_checkpoint_dir
-from plantline.sources.plant import Plant
+from plantline.sources.plant import ID_COLUMN, Plant
 from plantline.sources.service import read_model_runs
 from plantline.streaming import scoring
 
 
-def serving_model(p: Plant) -> scoring.ServingModel:
-    key = "serving_model"
-    if key not in p._cache:
-        p._cache[key] = scoring.serving_model_for(p.spark, p.base_dir)
-    return p._cache[key]
+def matrix_model(p: Plant) -> scoring.ServingModel:
+    """The logistic model over the model matrix, with the threshold of best MCC on validation products."""
+    def build() -> scoring.ServingModel:
+        model, _scores, metrics, features = training_reports._fit(p, "logistic")
+        best = metrics.first()["threshold"]
+        return scoring.ServingModel("matrix-logistic", tuple(features), float(model.intercept),
+                                    tuple(model.coefficients.toArray().tolist()), 0.5 if best is None else float(best))
+    return p.memo("matrix_model", build)
 
 
 def test_scores(p: Plant) -> DataFrame:
-    return p.memo("test_scores", lambda: reporting.batch_score(p.wide("test", "numeric"), serving_model(p)),
-                  shared=True)
-
-
-def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scores every test product; the Id,Response export is written beside the checkpoints."""
-    p = _plant(spark, base_dir)
-    scored = test_scores(p)
-    out = os.path.join(shared_checkpoint_dir(spark), "exports", os.path.basename(base_dir.rstrip("/")))
-    reporting.export_predictions(scored, out).collect()
+    def build() -> DataFrame:
+        model = matrix_model(p)
+        test = ingest.products_of(p).where("split = 'test'").select("id")
+        matrix = models.wide_matrix(p._cache["scaled"].join(test, "id", "left_semi"), model.features)
+        return reporting.batch_score(matrix.withColumnRenamed("id", ID_COLUMN), model)
+    return p.memo("test_scores", build, shared=True)
+
+
+def batch_score(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores every test product; writes the Id,Response export and the number and share of alerts."""
+    scored = test_scores(_plant(spark, base_dir))
+    out = job_folder(spark, "batch_score", base_dir, out_dir)
+    alerts = reporting.export_predictions(scored, os.path.join(out, "export"))
+    alerts.write.mode("overwrite").parquet(os.path.join(out, "alerts"))
     return scored
 
 
@@ -44,12 +51,12 @@ def _score_view(p: Plant) -> DataFrame:
 
 def risk_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _plant(spark, base_dir)
-    return reporting.risk_bands(_score_view(p), serving_model(p).threshold)
+    return reporting.risk_bands(_score_view(p), matrix_model(p).threshold)
 
 
 def risk_queue(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     p = _plant(spark, base_dir)
-    return reporting.risk_queue(_score_view(p), serving_model(p).threshold, k, "test")
+    return reporting.risk_queue(_score_view(p), matrix_model(p).threshold, k, "test")
 
 
 def business_impact(spark: SparkSession, base_dir: str) -> DataFrame:
