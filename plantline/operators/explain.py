@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NAME_RE = r"^L(\d+)_S(\d+)_[FD](\d+)"
-TIMING_FEATURES = ("start_time", "end_time", "cycle_time", "processing_time", "wait_sum", "wait_mean",
-                   "wait_max", "wait_count", "delay_ratio")
-ROUTE_FEATURES = ("station_count", "line_count", "span", "density", "line_switches", "complexity", "family")
+TIMING_RE = r"time|duration|wait|delay"
+#: Values of one production line, such as line_2_start_time.
+LINE_RE = r"^line_(\d+)_"
 
 
 def raw_column(feature: Column) -> Column:
@@ -19,10 +19,9 @@ def raw_column(feature: Column) -> Column:
 def feature_family(feature: Column) -> Column:
     return (F.when(feature.rlike(r"__eq_"), F.lit("categorical_level"))
             .when(feature.rlike(r"__(is_missing|missing)$"), F.lit("missingness"))
-            .when(feature.isin(*TIMING_FEATURES), F.lit("timing"))
-            .when(feature.isin(*ROUTE_FEATURES), F.lit("route"))
             .when(feature.rlike(NAME_RE), F.lit("measurement"))
-            .otherwise(F.lit("other")))
+            .when(feature.rlike(TIMING_RE), F.lit("timing"))
+            .otherwise(F.lit("route")))
 
 
 def driver_type(family: Column) -> Column:
@@ -32,8 +31,8 @@ def driver_type(family: Column) -> Column:
             .otherwise(F.lit("measurement")))
 
 
-def top_drivers(shap: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Mean absolute and signed attribution per feature, ranked, with its origin."""
+def top_drivers(shap: DataFrame) -> DataFrame:
+    """Mean absolute and signed ``attribution`` per ``feature``, ranked, with its origin; nulls do not count."""
     agg = shap.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs"),
                                       F.avg("attribution").alias("mean_signed"))
     raw = raw_column(F.col("feature"))
@@ -43,7 +42,7 @@ def top_drivers(shap: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
         Window.orderBy(F.col("mean_abs").desc(), F.col("feature").asc())).cast("int"))
     return ranked.select(
         "feature", "mean_abs", "mean_signed", "rank",
-        F.regexp_extract(raw, NAME_RE, 1).try_cast("int").alias("line"),
+        F.coalesce(F.regexp_extract(raw, NAME_RE, 1).try_cast("int"), F.regexp_extract(raw, LINE_RE, 1).try_cast("int")).alias("line"),
         F.when(raw.rlike(NAME_RE), F.concat(F.lit("L"), F.regexp_extract(raw, NAME_RE, 1), F.lit("_S"),
                                             F.regexp_extract(raw, NAME_RE, 2))).alias("station_key"),
         fam.alias("family"), driver_type(fam).alias("driver_type"),

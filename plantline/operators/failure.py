@@ -91,6 +91,7 @@ def top_flow_paths(routes: DataFrame, top_n: int = 50) -> DataFrame:
 def quantile_bins(df: DataFrame, value: str, bins: int, group: str | None = None) -> DataFrame:
     """Equal-frequency, right-closed bins of ``value``; the first bin holds its lower edge.
 
+    Equal values have one bin, with both edges at their value.
     Edges are exact linear-interpolation quantiles with repeats dropped; the
     edge array is a global aggregate of ``bins + 1`` numbers, broadcast to rows.
     """
@@ -104,7 +105,7 @@ def quantile_bins(df: DataFrame, value: str, bins: int, group: str | None = None
     idx = F.greatest(F.lit(1), F.size(F.filter("__edges", lambda e: e < v)))
     return (joined.withColumn("bin", idx.cast("int"))
             .withColumn("lo", F.element_at("__edges", F.col("bin")))
-            .withColumn("hi", F.element_at("__edges", F.col("bin") + 1))
+            .withColumn("hi", F.coalesce(F.try_element_at("__edges", F.col("bin") + 1), F.col("lo")))
             .drop("__edges"))
 
 
@@ -125,12 +126,14 @@ def failure_by_time_bin(routes: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def numeric_cells_with_label(train_numeric: DataFrame) -> DataFrame:
-    """Long finite numeric cells of labelled rows: (id, column, value, response)."""
-    cells = wide_to_cells(train_numeric, "numeric", "train")
-    labels = train_numeric.select(F.col(ID_COLUMN).alias("id"),
-                                  F.col(LABEL_COLUMN).alias("response")).where(F.col("response").isNotNull())
-    return (cells.where(~F.col("value").isin(float("inf"), float("-inf")))
-            .join(labels, "id").select("id", "column", "value", "response"))
+    """Finite numeric cells of labelled rows with the row's own label: (column, value, response).
+
+    Every stored row counts, also one that repeats an id.
+    """
+    cells = F.inline(F.array(*[F.struct(F.lit(f.column).alias("column"), F.col(f.column).cast("double").alias("value"))
+                               for f in feature_columns(train_numeric)]))
+    return (train_numeric.where(F.col(LABEL_COLUMN).isNotNull()).select(F.col(LABEL_COLUMN).alias("response"), cells)
+            .where(F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != F.lit(float("inf")))))
 
 
 def target_correlations(train_numeric: DataFrame, min_values: int = 50, keep: int = 150) -> DataFrame:

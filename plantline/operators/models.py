@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
 )
@@ -117,19 +118,21 @@ def feature_importance(model, features: Sequence[str], spark) -> DataFrame:
 
 
 def reconstruction_scores(scaled_wide: DataFrame, features: Sequence[str], fit_ids: DataFrame,
-                          k: int = 16) -> DataFrame:
+                          k: int = 16, save_to: str | None = None) -> DataFrame:
     """Mean squared residual after projecting each product onto the top-``k`` principal subspace.
 
     The subspace is fitted on ``fit_ids`` rows (centred); for orthonormal
-    components V the residual is |x - m|^2 - |V'(x - m)|^2.
+    components V the residual is |x - m|^2 - |V'(x - m)|^2.  With ``save_to`` the fitted steps are
+    saved there, inputs by name.
     """
-    vec = VectorAssembler(inputCols=list(features), outputCol="raw", handleInvalid="keep").transform(scaled_wide)
-    fit_rows = vec.join(fit_ids.select("id"), "id", "left_semi")
-    centre = StandardScaler(inputCol="raw", outputCol="x", withMean=True, withStd=False).fit(fit_rows)
-    centred = centre.transform(vec)
-    kk = min(k, len(features))
-    pca = PCA(k=kk, inputCol="x", outputCol="z").fit(centre.transform(fit_rows))
-    out = pca.transform(centred)
+    columns = VectorAssembler(inputCols=list(features), outputCol="raw", handleInvalid="keep")
+    centre = StandardScaler(inputCol="raw", outputCol="x", withMean=True, withStd=False)
+    steps = Pipeline(stages=[columns, centre, PCA(k=min(k, len(features)), inputCol="x", outputCol="z")]).fit(
+        scaled_wide.join(fit_ids.select("id"), "id", "left_semi"))
+    if save_to:
+        steps.write().overwrite().save(save_to)
+    out = steps.transform(scaled_wide)
+
     def sq(c):
         return F.aggregate(vector_to_array(c), F.lit(0.0), lambda acc, v: acc + v * v)
 

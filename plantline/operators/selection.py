@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.functions.stats import attach_scalars, global_row_number, safe_div, small_row_number
+from plantline.operators.failure import numeric_cells_with_label
 from plantline.operators.ingest import wide_to_cells
 from plantline.sources.plant import ID_COLUMN, LABEL_COLUMN, feature_columns
 
@@ -32,11 +33,8 @@ def labelled_rows(train_numeric: DataFrame, training_ids: DataFrame | None = Non
 def numeric_signal(train_numeric: DataFrame, training_ids: DataFrame | None = None) -> DataFrame:
     """Per numeric column: present rate, Pearson r on present rows, failure-rate gap."""
     lab = labelled_rows(train_numeric, training_ids)
-    labels = lab.select(F.col(ID_COLUMN).alias("id"), F.col(LABEL_COLUMN).cast("double").alias("y"))
-    totals = labels.agg(F.count(F.lit(1)).alias("__rows"), F.sum("y").alias("__fails"))
-    cells = (wide_to_cells(lab, "numeric", "train")
-             .where(F.abs("value") != F.lit(math.inf))
-             .join(labels, "id"))
+    totals = lab.agg(F.count(F.lit(1)).alias("__rows"), F.sum(F.col(LABEL_COLUMN).cast("double")).alias("__fails"))
+    cells = numeric_cells_with_label(lab).withColumn("y", F.col("response").cast("double"))
     stats = cells.groupBy("column").agg(
         F.count(F.lit(1)).alias("present"), F.sum("y").alias("fail_present"),
         F.try_divide(F.covar_pop("value", "y"), F.stddev_pop("value") * F.stddev_pop("y")).alias("__r"),

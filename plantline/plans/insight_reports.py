@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.operators import explain, graph, ingest, process, risk
-from plantline.plans import graph_reports, model_reports, plant_reports as R, root_cause, service_reports, training_reports
+from plantline.plans import diagnostic_reports, graph_reports, plant_reports as R, service_reports, training_reports
 from plantline.plans.plant_reports import _plant
 from plantline.sources.plant import Plant
 
 
 def drivers_table(p: Plant) -> DataFrame:
-    return p.memo("drivers", lambda: explain.top_drivers(root_cause.attribution_table(p)), shared=True)
+    """What drives the failure model in use, from its recorded attributions."""
+    return p.memo("drivers", lambda: explain.top_drivers(p.table("feature_attributions")), shared=True)
 
 
 def top_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,16 +145,13 @@ def ranked_views(spark: SparkSession, base_dir: str, limit: int = 10, lines: lis
 
 
 def prediction_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validation (forest) and test (serving model) predictions with four diagnostic scores."""
+    """Predictions of validation and test products by one model, beside the four diagnostic scores.
+
+    Neither the model nor the diagnostics have seen these products' labels.
+    """
     p = _plant(spark, base_dir)
-    _m, valid_scores, _metrics, _f = training_reports._fit(p, "forest")
-    valid = valid_scores.select("id", F.lit("validation").alias("part"), F.col("model"),
-                                F.col("score").alias("probability"))
-    test = service_reports.test_scores(p).select("id", F.lit("test").alias("part"),
-                                                 F.col("model_version").alias("model"), "probability")
-    recon = training_reports.reconstruction_scores(spark, base_dir).select("id", F.col("score").alias("reconstruction"))
-    expo = route_exposure(spark, base_dir).select("id", F.col("risk_sum").alias("route_risk"))
-    traj = trajectory_features(spark, base_dir).select("id", "risk_slope")
-    dist = model_reports.failure_distance(spark, base_dir).select("id", F.col("nearest").alias("failure_distance"))
-    return (valid.unionByName(test).join(recon, "id", "left").join(expo, "id", "left")
-            .join(traj, "id", "left").join(dist, "id", "left"))
+    _model, held_out, _metrics, _features = training_reports._fit(p, "logistic")
+    version = service_reports.matrix_model(p).version
+    valid = held_out.select("id", F.lit("validation").alias("part"), F.lit(version).alias("model"), F.col("score").alias("probability"))
+    test = service_reports.test_scores(p).select("id", F.lit("test").alias("part"), F.col("model_version").alias("model"), "probability")
+    return valid.unionByName(test).join(diagnostic_reports.diagnostic_table(p).drop("split"), "id", "left")

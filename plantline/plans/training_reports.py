@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.operators import failure, models, selection
+from plantline.operators import failure, ingest, isolation, models, selection
 from plantline.plans.model_reports import SPLIT_SEED, labelled_products, matrix_of, training_fold
 from plantline.plans.plant_reports import _plant
 from plantline.sources.plant import ID_COLUMN, Plant
@@ -58,52 +58,59 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.feature_importance(model, feats, spark)
 
 
+def reconstruction_table(p: Plant, learn: DataFrame, n_features: int = 120, save_to: str | None = None) -> DataFrame:
+    """``id`` and ``score``: what a linear model of the passing products in ``learn`` (id, response) cannot rebuild.
+
+    Features are those that go with failure most, then those that vary most, among the same products.
+    """
+    ids = learn.select(F.col("id").alias(ID_COLUMN))
+    train = p.wide("train", "numeric").join(ids, ID_COLUMN, "left_semi")
+    corr = failure.target_correlations(train).where(F.col("r").isNotNull())
+    chosen = [r["column"] for r in corr.orderBy(F.abs("r").desc(), F.col("column")).limit(n_features).collect()]
+    rest = [c for c in train.columns if c not in chosen and c not in (ID_COLUMN, "Response")]
+    if len(chosen) < n_features and rest:
+        var = train.select(*[F.var_pop(F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), F.col(c)))
+                             .alias(c) for c in rest]).first().asDict()
+        chosen += sorted(rest, key=lambda c: (-(var[c] or 0.0), c))[: n_features - len(chosen)]
+    numeric = p.wide("train", "numeric").unionByName(p.wide("test", "numeric"), allowMissingColumns=True)
+    long = selection.model_matrix(ingest.products_of(p), numeric, chosen, [], None, None, None, [])
+    passing = learn.where(F.col("response") == 0).select("id")
+    wide = models.wide_matrix(selection.impute_and_scale(long, passing), chosen)
+    return models.reconstruction_scores(wide, chosen, passing, save_to=save_to)
+
+
 def reconstruction_scores(spark: SparkSession, base_dir: str, n_features: int = 120) -> DataFrame:
     """Residual of a 16-component linear model fitted on passing training products."""
     p = _plant(spark, base_dir)
-    corr = failure.target_correlations(p.wide("train", "numeric")).where(F.col("r").isNotNull())
-    by_r = [r["column"] for r in corr.orderBy(F.abs("r").desc(), F.col("column")).limit(n_features).collect()]
-    chosen = by_r
-    if len(chosen) < n_features:
-        both = p.wide("train", "numeric").unionByName(p.wide("test", "numeric"), allowMissingColumns=True)
-        rest = [c for c in both.columns if c not in chosen and c not in (ID_COLUMN, "Response")]
-        if rest:
-            var = both.select(*[F.var_pop(F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), F.col(c)))
-                                .alias(c) for c in rest]).first().asDict()
-            extra = sorted(rest, key=lambda c: (-(var[c] or 0.0), c))[: n_features - len(chosen)]
-            chosen = chosen + extra
-    products = p.memo("products_for_recon", lambda: labelled_products(p))
-    numeric = p.wide("train", "numeric").unionByName(p.wide("test", "numeric"), allowMissingColumns=True)
-    from plantline.operators.ingest import products_of
-    long = selection.model_matrix(products_of(p), numeric, chosen, [], None, None, None, [])
-    passing = products.where(F.col("response") == 0).select("id")
-    scaled = selection.impute_and_scale(long, passing)
-    wide = models.wide_matrix(scaled, chosen)
-    scores = models.reconstruction_scores(wide, chosen, passing)
-    return products_of(p).select("id", "split").join(scores, "id")
+    scores = reconstruction_table(p, labelled_products(p), n_features)
+    return ingest.products_of(p).select("id", "split").join(scores, "id")
 
 
-def isolation_scores(spark: SparkSession, base_dir: str, trees: int = 260, sample_size: int = 256,
-                     seed: int = 42) -> DataFrame:
-    """Isolation-forest score of every product over all numeric features; higher is stranger.
+def isolation_table(p: Plant, learn: DataFrame, trees: int = 260, sample_size: int = 256, seed: int = 42,
+                    save_to: str | None = None) -> DataFrame:
+    """``id``, ``path_length`` and ``score`` by a forest grown on the passing products in ``learn`` (id, response).
 
-    The forest is grown on passing training products only, after infinities
-    are nulled, medians imputed and features z-scored with passing-product
-    statistics.
+    Infinities are nulled, medians imputed and features z-scored with statistics of the same products.
     """
-    from plantline.operators import isolation
-    from plantline.operators.ingest import products_of
-    p = _plant(spark, base_dir)
     train, test = p.wide("train", "numeric"), p.wide("test", "numeric")
     feats = [c for c in train.columns if c not in (ID_COLUMN, "Response") and c in test.columns]
     both = (train.select(F.col(ID_COLUMN).alias("id"), *feats)
             .unionByName(test.select(F.col(ID_COLUMN).alias("id"), *feats)))
-    passing = train.where(F.col("Response") == 0).select(F.col(ID_COLUMN).alias("id"), *feats)
+    passing = both.join(learn.where(F.col("response") == 0).select("id"), "id", "left_semi")
     scaled = isolation.clean_and_scale(both, feats, passing)
-    reference = scaled.join(passing.select("id"), "id", "left_semi")
-    forest = isolation.fit_forest(reference, feats, trees, sample_size, seed)
-    scores = isolation.score(scaled, feats, forest, sample_size)
-    return products_of(p).select("id", "split").join(scores, "id")
+    forest = isolation.fit_forest(scaled.join(passing.select("id"), "id", "left_semi"), feats, trees, sample_size, seed)
+    if save_to:
+        forest.withColumn("feature_name", F.get(F.array(*[F.lit(f) for f in feats]), F.col("feature"))).write.mode(
+            "overwrite").parquet(save_to)
+    return isolation.score(scaled, feats, forest, sample_size)
+
+
+def isolation_scores(spark: SparkSession, base_dir: str, trees: int = 260, sample_size: int = 256,
+                     seed: int = 42) -> DataFrame:
+    """Isolation-forest score of every product over all numeric features; higher is stranger."""
+    p = _plant(spark, base_dir)
+    scores = isolation_table(p, labelled_products(p), trees, sample_size, seed)
+    return ingest.products_of(p).select("id", "split").join(scores, "id")
 
 
 # -- tuning, family, stacked and grid experiments ------------------------------
@@ -177,13 +184,13 @@ def order_feature_table(p: Plant) -> DataFrame:
 
 
 def stacked_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Boosted second stage on the logistic base probability plus production-order features."""
+    """Boosted second stage on the logistic base probability plus production-order features.
+
+    Base probabilities of training products come from models that have not seen them.
+    """
     from plantline.operators import experiments
-    from pyspark.ml.functions import vector_to_array
     p = _plant(spark, base_dir)
-    base_model, _s, _m, _f = _fit(p, "logistic")
-    base = p.memo("base_probability", lambda: base_model.transform(all_product_vectors(p)).select(
-        "id", vector_to_array("probability")[1].alias("base_probability")), shared=True)
+    base = p.memo("base_probability", lambda: experiments.cross_fitted_scores(model_data(p)[0], all_product_vectors(p)), shared=True)
     order = order_feature_table(p)
     feats = [c for c in order.columns if c != "id"]
     order = p.memo("order_features", lambda: order.select(

@@ -105,15 +105,11 @@ def test_average_path_matches_the_closed_form():
     assert isolation.average_path([256])[0] == pytest.approx(want)
 
 
-def test_tree_samples_give_each_tree_about_the_sample_size(spark):
+def test_every_tree_gets_the_sample_size_exactly(spark):
     rows = spark.range(20_000).select(F.col("id"), (F.col("id") % 97).cast("double").alias("x"))
-    many = isolation.tree_samples(rows, ["x"], trees=10, sample_size=256, seed=3)
-    sizes = {r["tree"]: r["count"] for r in many.groupBy("tree").count().collect()}
-    assert set(sizes) == set(range(10))
-    assert all(150 < n < 400 for n in sizes.values())
-    few = isolation.tree_samples(rows.limit(300), ["x"], trees=40, sample_size=256, seed=3)
-    sizes = [r["count"] for r in few.groupBy("tree").count().collect()]
-    assert len(sizes) == 40 and all(200 < n <= 300 for n in sizes)
+    for table, size, want in ((rows, 256, 256), (rows.limit(300), 256, 256), (rows.limit(100), 256, 100)):
+        many = isolation.tree_samples(table, ["x"], trees=10, sample_size=size, seed=3)
+        assert {r["tree"]: r["count"] for r in many.groupBy("tree").count().collect()} == dict.fromkeys(range(10), want)
 
 
 def test_isolation_scores_rank_planted_outliers_first(spark):
