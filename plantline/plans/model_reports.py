@@ -170,10 +170,9 @@ def split_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stream_run(spark: SparkSession, base_dir: str) -> str:
-    model = scoring.serving_model_for(spark, base_dir)
-    out = scoring.stream_folder(spark, "request-scoring")
-    return scoring.run_request_stream(spark, os.path.join(base_dir, "scoring_requests.parquet"),
-                                      model, out)
+    source = os.path.join(base_dir, "scoring_requests.parquet")
+    return scoring.run_request_stream(spark, source, scoring.serving_model_for(spark, base_dir),
+                                      scoring.stream_folder(spark, "request-scoring", source))
 
 
 def request_scoring_stream(spark: SparkSession, base_dir: str) -> DataFrame:

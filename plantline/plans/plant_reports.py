@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.operators import failure, ingest, process, quality, routes
+from plantline.session import stored_files
 from plantline.sources.plant import Plant, feature_columns
 
 
@@ -27,11 +28,7 @@ def _plant(spark: SparkSession, base_dir: str) -> Plant:
     reused by every later report; a change to any table file (its
     modification time) starts a fresh context.
     """
-    folder = os.path.abspath(base_dir)
-    stamp = tuple(sorted((f, os.path.getmtime(os.path.join(folder, f)))
-                         for f in os.listdir(folder) if f.endswith(".parquet"))) \
-        if os.path.isdir(folder) else ()
-    key = (spark.sparkContext.applicationId, folder, stamp)
+    key = (spark.sparkContext.applicationId, base_dir, tuple(stored_files(spark, base_dir)[1]))
     if key not in _CONTEXTS:
         _CONTEXTS[key] = Plant(spark, base_dir)
     return _CONTEXTS[key]

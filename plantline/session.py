@@ -59,3 +59,16 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="plantline-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def stored_files(spark: SparkSession, path: str) -> tuple[bool, list[tuple[str, int, int]]]:
+    """Whether ``path`` is a folder, and name, size and change time of its entries or of the file itself.
+
+    Asks the file system that Spark reads the path from; a path that is not there has no entries.
+    """
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(at):
+        return False, []
+    found = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(at)]
+    return files.getFileStatus(at).isDirectory(), sorted(found)
