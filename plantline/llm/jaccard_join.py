@@ -7,7 +7,7 @@ below a tolerance.  What is left is verified on the shingles themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -137,68 +137,87 @@ def component_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         root = moved
 
 
-def _linked(threshold: float, tolerance: float):
-    """A task's work: links among the texts of each bucket, whose rows follow one another."""
-    key = ["band", "bucket", "one", "two"]
-
-    def pairs_of(end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of rows of one bucket, some at a time: each needs a few hundred bytes to compare."""
-        partners = end - np.arange(len(end)) - 1
-        total, low = np.cumsum(partners), 0
-        while low < len(end):
-            high = max(low + 1, int(np.searchsorted(total, (total[low - 1] if low else 0) + (1 << 17), side="right")))
-            left = np.repeat(np.arange(low, high), partners[low:high])
-            offset = np.arange(len(left)) - np.repeat(np.cumsum(partners[low:high]) - partners[low:high], partners[low:high])
-            yield left, left + 1 + offset
-            low = high
-
-    def whole(rows: pa.Table) -> pa.RecordBatch:
-        columns = [rows[c].to_numpy() for c in key]
-        change = np.flatnonzero(np.any([np.diff(c, prepend=c[0]) != 0 for c in columns], axis=0))
-        bounds = np.unique(np.concatenate([[0], change, [len(rows)]]))
-        end = np.repeat(bounds[1:], np.diff(bounds))
-        band, one, two, block = (rows[c].to_numpy() for c in ("band", "one", "two", "block"))
-        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-        minima = np.frombuffer(b"".join(rows["minima"].to_pylist()), np.uint8).reshape(-1, VALUES)
-        sizes, found = rows["n_shingles"].to_numpy(), []
-        for left, right in pairs_of(end):
-            # two blocks of a split bucket meet here; pairs within one block are compared where it stands alone
-            apart = (one[left] == two[left]) | (block[left] != block[right])
-            found.append(surviving_pairs(left[apart], right[apart], band, bands, sizes, minima, threshold, tolerance))
-        left, right = (np.concatenate(side) for side in zip(*found, strict=True))
-        used = np.unique(np.concatenate([left, right]))
-        texts = rows["text"].combine_chunks().take(pa.array(used))
-        sets = dict(zip(used.tolist(), (s for _, piece in in_pieces(texts) for s in shingle_sets(piece)), strict=True))
-        good = verified(left, right, sets, threshold)
-        left, right = left[good], right[good]
-        ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
-        texts_linked = np.bincount(left, minlength=len(ids)) + np.bincount(right, minlength=len(ids))
-        docs_linked = (np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids)))
-        at = np.flatnonzero(texts_linked)
-        return pa.record_batch({"doc_id": ids[at], "n_texts": texts_linked[at].astype(np.int64),
-                                "n_docs": docs_linked[at].astype(np.int64),
-                                "root": ids[component_roots(len(ids), left, right)[at]]})
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: What tells a part of a bucket: its band and key, and the two blocks that meet there.
+PART = ["band", "bucket", "one", "two"]
+
+
+def pairs_in(end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows of one part, which ends at ``end``; some at a time, as each needs a few hundred bytes."""
+    partners = end - np.arange(len(end)) - 1
+    total, low = np.cumsum(partners), 0
+    while low < len(end):
+        high = max(low + 1, int(np.searchsorted(total, (total[low - 1] if low else 0) + (1 << 17), side="right")))
+        left = np.repeat(np.arange(low, high), partners[low:high])
+        offset = np.arange(len(left)) - np.repeat(np.cumsum(partners[low:high]) - partners[low:high], partners[low:high])
+        yield left, left + 1 + offset
+        low = high
+
+
+def part_ends(rows: pa.Table) -> np.ndarray:
+    """Where each part of ``rows`` ends; a part's rows follow one another."""
+    columns = [rows[c].to_numpy() for c in PART]
+    change = np.flatnonzero(np.any([np.diff(c, prepend=c[:1]) != 0 for c in columns], axis=0))
+    return np.append(change[change > 0], len(rows))
+
+
+def candidates(rows: pa.Table, threshold: float, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs within the parts of ``rows`` that may be similar, by their MinHash values."""
+    ends = part_ends(rows)
+    band, one, two, block = (rows[c].to_numpy() for c in ("band", "one", "two", "block"))
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    minima = np.frombuffer(b"".join(rows["minima"].to_pylist()), np.uint8).reshape(-1, VALUES)
+    sizes, found = rows["n_shingles"].to_numpy(), []
+    for left, right in pairs_in(np.repeat(ends, np.diff(ends, prepend=0))):
+        # two blocks of a split bucket meet here; pairs within one block are compared where it stands alone
+        apart = (one[left] == two[left]) | (block[left] != block[right])
+        found.append(surviving_pairs(left[apart], right[apart], band, bands, sizes, minima, threshold, tolerance))
+    left, right = (np.concatenate(side) for side in zip(*found, strict=True))
+    return left, right
+
+
+def links(rows: pa.Table, threshold: float, tolerance: float) -> pa.Table:
+    """Each text's number of links within its part, and the smallest text that they lead to."""
+    left, right = candidates(rows, threshold, tolerance)
+    used = np.unique(np.concatenate([left, right]))
+    texts = rows["text"].combine_chunks().take(pa.array(used))
+    sets = dict(zip(used.tolist(), (s for _, piece in in_pieces(texts) for s in shingle_sets(piece)), strict=True))
+    good = verified(left, right, sets, threshold)
+    left, right = left[good], right[good]
+    ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
+    texts_linked = np.bincount(left, minlength=len(ids)) + np.bincount(right, minlength=len(ids))
+    docs_linked = (np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids)))
+    at = np.flatnonzero(texts_linked)
+    return pa.table({"doc_id": ids[at], "n_texts": texts_linked[at].astype(np.int64), "n_docs": docs_linked[at].astype(np.int64),
+                     "root": ids[component_roots(len(ids), left, right)[at]]})
+
+
+def by_part(work: Callable[[pa.Table], pa.Table], most_pairs: int = 1 << 19) -> Callable:
+    """A task that does ``work`` on whole parts, whose rows follow one another: on as many as have ``most_pairs``, or one."""
+    def some(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        ends = part_ends(rows)
+        pairs, low, done = np.cumsum(np.diff(ends, prepend=0) ** 2), 0, 0
+        while low < len(ends):
+            high = max(low + 1, int(np.searchsorted(pairs, done + most_pairs, side="right")))
+            begin = ends[low - 1] if low else 0
+            yield from work(rows.slice(begin, ends[high - 1] - begin)).to_batches()
+            low, done = high, pairs[high - 1]
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            last = [batch[c][len(batch) - 1] for c in key] if len(batch) else None
-            if last is None:
+            if not len(batch):
                 continue
-            # the batch's last bucket may go on in the next one
-            same = np.all([batch[c].to_numpy() == v.as_py() for c, v in zip(key, last, strict=True)], axis=0)
-            begin = len(batch) - int(same.sum())
+            rows = pa.Table.from_batches([*waiting, batch])
+            # the last part may go on in the next batch
+            ends = part_ends(rows)
+            begin = int(ends[-2]) if len(ends) > 1 else 0
             if begin:
-                yield whole(pa.Table.from_batches([*waiting, batch.slice(0, begin)]))
-                waiting = []
-            elif waiting and any(waiting[-1][c][0] != v for c, v in zip(key, last, strict=True)):
-                yield whole(pa.Table.from_batches(waiting))
-                waiting = []
-            waiting.append(batch.slice(begin))
+                yield from some(rows.slice(0, begin))
+            waiting = rows.slice(begin).to_batches()
         if waiting:
-            yield whole(pa.Table.from_batches(waiting))
+            yield from some(pa.Table.from_batches(waiting))
 
-    return link
+    return task
 
 
 def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6, block: int = 512) -> DataFrame:
@@ -207,7 +226,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
     Returns one row per row: ``doc_id``; ``class_id``, the smallest doc_id that links lead to;
     ``text_id``, the smallest doc_id with the same shingles; ``n_links``, the number of other
     documents that reach ``threshold``, copies included; and ``n_text_links``, the number of other
-    texts that do.  Rows with a null or repeated doc_id are not told apart.  Null and empty texts
+    texts that do.  Rows that repeat a doc_id are not told apart; rows without one link to nothing and
+    have no class.  Null and empty texts
     have no shingles and link to nothing; see :mod:`plantline.llm.words` for words and short texts.
 
     Texts with equal shingles are one text from the start.  Only texts that share a band with
@@ -229,25 +249,32 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
 
     mine = F.pmod(F.xxhash64("doc_id", "band"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (firsts.join(shared, "doc_id").join(docs.select("doc_id", "text"), "doc_id")
-             .withColumn("meet", F.explode("meets")).select("*", "meet.*").drop("meets", "meet")
+    dealt = (firsts.join(shared, "doc_id").withColumn("meet", F.explode("meets")).select("*", "meet.*").drop("meets", "meet")
              .withColumn("block", mine).withColumn("other", other)
              .withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other")))
-    key = ["band", "bucket", "one", "two"]
-    links = dealt.repartition(*key).sortWithinPartitions(*key).select(
-        *key, "block", "doc_id", "n_shingles", "copies", "bands", "minima", "text").mapInArrow(
-        _linked(threshold, tolerance), LINKS).checkpoint()
+    columns = [*PART, "block", "doc_id", "n_shingles", "copies", "bands", "minima"]
+
+    def alike(rows: pa.Table) -> pa.Table:
+        return rows.take(pa.array(np.unique(np.concatenate(candidates(rows, threshold, tolerance)))))
+
+    # texts travel only to parts where their MinHash values leave a partner
+    near = dealt.select(*columns).repartition(*PART).sortWithinPartitions(*PART)
+    near = near.mapInArrow(by_part(alike), near.schema).checkpoint()
+    found = near.join(docs.select("doc_id", "text"), "doc_id").select(*columns, "text").repartition(*PART).sortWithinPartitions(
+        *PART).mapInArrow(by_part(lambda rows: links(rows, threshold, tolerance)), LINKS).checkpoint()
 
-    groups = connected_components(links, "doc_id", "root").withColumnRenamed("node", "text_id")
-    counted = links.groupBy(F.col("doc_id").alias("text_id")).agg(
+    groups = connected_components(found, "doc_id", "root").withColumnRenamed("node", "text_id")
+    counted = found.groupBy(F.col("doc_id").alias("text_id")).agg(
         F.sum("n_texts").alias("n_texts"), F.sum("n_docs").alias("n_docs"))
     # copies of one text may be most rows, so the texts' results are joined first, then handed to the rows
     result = texts.join(groups, "text_id", "left").join(counted, "text_id", "left")
+    alone = [F.lit(None).cast("long").alias(c) for c in ("doc_id", "class_id", "text_id")]
+    nameless = docs.where("doc_id is null").select(*alone, *[F.lit(0).cast("long").alias(c) for c in ("n_links", "n_text_links")])
     return known.select("doc_id", *same).join(result, same, "left").select(
         "doc_id", F.coalesce("component", "text_id", "doc_id").alias("class_id"),
         F.coalesce("text_id", "doc_id").alias("text_id"),
         (F.coalesce("n_docs", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-        F.coalesce("n_texts", F.lit(0)).alias("n_text_links"))
+        F.coalesce("n_texts", F.lit(0)).alias("n_text_links")).unionByName(nameless)
 
 
 def drop_similar(docs: DataFrame, **settings: float) -> DataFrame:

@@ -59,6 +59,13 @@ def test_similar_texts_equal_brute_force(spark):
     assert left == set(group.values())
 
 
+def test_rows_without_an_id_have_no_class(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")
+    got = {tuple(r) for r in jaccard_join.similar_texts(docs).select("doc_id", "class_id", "n_links").collect()}
+    assert got == {(None, None, 0), (1, 1, 1), (2, 1, 1)}
+
+
 def test_similar_texts_of_odd_rows(documents):
     got = {r["doc_id"]: r["class_id"] for r in jaccard_join.similar_texts(documents).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 9}
