@@ -18,7 +18,10 @@ with the product count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -200,44 +203,67 @@ def family_profiles(assigned: DataFrame, routes_sig: DataFrame, top: int = 8) ->
                       F.coalesce("top_stations", F.array().cast("array<string>")).alias("top_stations"))
 
 
+def silhouette(labelled: DataFrame, sample_size: int = 25_000, seed: int = 42) -> DataFrame:
+    """One row with the mean silhouette of up to ``sample_size`` uniformly drawn products of ``labelled``.
+
+    ``labelled`` has ``id``, ``positions`` (the stations visited) and ``family``.  Distances are Euclidean
+    on 0/1 presence vectors, to all other products; noise counts as a family.  A product alone in its
+    family, or a single family, gives 0.  Products on one route are the same distance from all others, so
+    only distinct routes are compared: those of the sample, which are broadcast, with all routes.
+    """
+    spark = labelled.sparkSession
+    routes = labelled.groupBy(F.array_sort("positions").alias("positions"), "family").agg(F.count(F.lit(1)).alias("n"))
+    drawn = global_row_number(labelled.withColumn("__h", F.xxhash64(F.lit(seed), F.col("id"))),
+                              [F.col("__h"), F.col("id")], "__r").where(F.col("__r") < sample_size)
+    asked = drawn.groupBy(F.array_sort("positions").alias("positions"), "family").agg(F.count(F.lit(1)).alias("n")).collect()
+    width = (labelled.agg(F.max(F.array_max("positions"))).first()[0] or 0) + 1
+
+    def presence(routes: list[list[int]]) -> np.ndarray:
+        marks = np.zeros((len(routes), width), np.float32)
+        marks[np.repeat(np.arange(len(routes)), [len(r) for r in routes]), [s for r in routes for s in r]] = 1
+        return marks
+
+    known = spark.sparkContext.broadcast(presence([r["positions"] for r in asked]))
+
+    def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        mine = known.value
+        for batch in batches:
+            for low in range(0, len(batch), 256):
+                part = batch.slice(low, 256)
+                marks, weight, family = presence(part["positions"].to_pylist()), part["n"].to_numpy(), part["family"].to_numpy()
+                differing = mine.sum(axis=1)[:, None] + marks.sum(axis=1) - 2 * mine @ marks.T
+                apart = np.sqrt(np.maximum(differing, 0)) * weight
+                for f in np.unique(family):
+                    total[f] = total.get(f, 0) + apart[:, family == f].sum(axis=1, dtype=float)
+        for f, sums in total.items():
+            yield pa.record_batch({"asked": np.arange(len(sums)), "family": np.full(len(sums), f, np.int64), "total": sums})
+
+    sizes = routes.groupBy(F.col("family").cast("long").alias("family")).agg(F.sum("n").alias("size"))
+    own = spark.createDataFrame([(i, r["family"], r["n"]) for i, r in enumerate(asked)], "asked long, own long, n long")
+    far = routes.select("positions", "family", "n").mapInArrow(distances, "asked long, family long, total double").groupBy(
+        "asked", "family").agg(F.sum("total").alias("total")).join(F.broadcast(sizes), "family").join(F.broadcast(own), "asked")
+    at_home = F.col("family") == F.col("own")
+    each = far.groupBy("asked", "n").agg(F.max(F.when(at_home, safe_div(F.col("total"), F.col("size") - 1))).alias("a"),
+                                         F.min(F.when(~at_home, F.col("total") / F.col("size"))).alias("b"))
+    value = F.coalesce(safe_div(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+    return each.agg(safe_div(F.sum(value * F.col("n")), F.sum("n")).alias("silhouette"))
+
+
 def cluster_diagnostics(labelled_routes: dict[str, DataFrame], sample_size: int = 25_000,
                         seed: int = 42) -> DataFrame:
-    """Clusters, noise, products, routes and a centroid silhouette per labelling method.
+    """Clusters, noise, products, routes and the Euclidean silhouette per labelling method.
 
-    Each input has (id, signature, positions, family).  The silhouette of a
-    sampled product uses its Euclidean distance to its own cluster's centroid
-    (a) and to the nearest other centroid (b): the simplified silhouette,
-    which needs no product pairs.  Noise (-1) counts as a cluster.
+    Each input has (id, signature, positions, family).
     """
     out = None
     for method, df in labelled_routes.items():
-        sample = global_row_number(df.withColumn("__h", F.xxhash64(F.lit(seed), F.col("id"))),
-                                   [F.col("__h"), F.col("id")], "__r").where(F.col("__r") < sample_size)
-        members = df.select("signature", "positions", F.col("family")).dropDuplicates(["signature"]) \
-            .withColumn("family", F.col("family") + 1)
-        cent, norm = centroid_tables(members)
-        routes = sample.select("signature", "positions").dropDuplicates(["signature"])
-        near = squared_distances(routes, cent, norm)
-        two = norm.orderBy(F.col("cc").asc(), F.col("family").asc()).limit(2)
-        own = sample.select("id", "signature", (F.col("family") + 1).alias("own"),
-                            F.size("positions").alias("nx"))
-        fallback = (own.crossJoin(F.broadcast(two))
-                    .select("id", "own", "family", (F.col("nx") + F.col("cc")).alias("d2")))
-        d = (own.join(near, "signature").select("id", "own", "family", "d2").unionByName(fallback))
-        per = d.groupBy("id").agg(
-            F.min(F.when(F.col("family") == F.col("own"), F.col("d2"))).alias("a2"),
-            F.min(F.when(F.col("family") != F.col("own"), F.col("d2"))).alias("b2"))
-        a = F.sqrt(F.greatest(F.col("a2"), F.lit(0.0)))
-        b = F.sqrt(F.greatest(F.col("b2"), F.lit(0.0)))
-        s_i = F.when(F.col("b2").isNull(), F.lit(0.0)).otherwise(
-            F.coalesce(safe_div(b - a, F.greatest(a, b)), F.lit(0.0)))
-        sil = per.agg(F.avg(s_i).alias("silhouette"))
         stats = df.agg(F.countDistinct(F.when(F.col("family") >= 0, F.col("family"))).cast("int")
                        .alias("clusters"),
                        F.count(F.when(F.col("family") == -1, 1)).alias("noise_products"),
                        F.count(F.lit(1)).alias("products"),
                        F.countDistinct("signature").alias("routes"))
-        part = stats.crossJoin(sil).select(F.lit(method).alias("method"), "clusters", "noise_products",
-                                           "products", "routes", "silhouette")
+        part = stats.crossJoin(silhouette(df, sample_size, seed)).select(
+            F.lit(method).alias("method"), "clusters", "noise_products", "products", "routes", "silhouette")
         out = part if out is None else out.unionByName(part)
     return out

@@ -137,6 +137,20 @@ def wide_to_cells(df: DataFrame, dataset: str, split: str) -> DataFrame:
                         "CAST(station AS INT) AS station", "value", "level"))
 
 
+def filled_cells(table: DataFrame, source: str) -> DataFrame:
+    """Every non-empty cell of a wide table but its id: ``source``, ``id``, ``column``, and ``value`` or ``level``.
+
+    Text goes to ``level``, numbers to ``value``.  An empty text and NaN are empty cells; infinities and
+    repeated records stay.
+    """
+    text = {f.name for f in table.schema if isinstance(f.dataType, T.StringType)}
+    cells = [F.struct(F.lit(c).alias("column"), (F.lit(None) if c in text else F.col(c)).cast("double").alias("value"),
+                      (F.col(c) if c in text else F.lit(None)).cast("string").alias("level"))
+             for c in table.columns if c != ID_COLUMN]
+    return table.select(F.lit(source).alias("source"), F.col(ID_COLUMN).alias("id"), F.inline(F.array(*cells))).where(
+        (F.col("value").isNotNull() & ~F.isnan("value")) | (F.col("level") != ""))
+
+
 def measurement_unpivot(wide_tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """Distinct non-null cells of all six tables, tagged with split, type and station.
 

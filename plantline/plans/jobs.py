@@ -9,6 +9,7 @@ cluster is a shared file system.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from plantline.operators import ingest, retrieval, routes
 from plantline.plans import family_reports, handbook_reports, plant_reports as R
 from plantline.session import shared_checkpoint_dir
-from plantline.sources.plant import Plant, SchemaError
+from plantline.sources.plant import DATASETS, SPLITS, Plant, SchemaError, read_wide_csv, table_name
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -144,6 +145,13 @@ def plant_data_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.createDataFrame(rows, "table string, rows bigint, split_count int")
 
 
+def measurements_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """All filled cells of the plant's six wide tables, from a folder with one CSV export of each, named as the table."""
+    cells = [ingest.filled_cells(read_wide_csv(spark, os.path.join(folder, table_name(split, dataset)), dataset),
+                                 table_name(split, dataset)) for split in SPLITS for dataset in DATASETS]
+    return functools.reduce(DataFrame.unionByName, cells)
+
+
 def handbook_corpus_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, section and chunk unique handbook pages; write chunks and skipped repeats."""
     pages = handbook_reports.pages_of(spark, base_dir)

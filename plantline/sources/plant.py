@@ -94,6 +94,24 @@ def read_wide_table(spark: SparkSession, path: str, dataset: str, *,
     return spark.read.schema(schema).parquet(path)
 
 
+CSV_FORM = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "mode": "FAILFAST",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_wide_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Read one wide table from CSV files whose header lines name the columns, in any order.
+
+    The declared schema follows from the header, so the data is read once and no type is guessed.  An
+    empty cell is null; every other text of a categorical cell stays as it is.  Such cells may hold line
+    breaks, so categorical files are read whole by one task each and should be of moderate size.
+    """
+    form = spark.read.options(**CSV_FORM)
+    header = form.csv(path).columns
+    schema = wide_schema(header, dataset, labelled=LABEL_COLUMN in header)
+    by_position = T.StructType([schema[c] for c in header])
+    return form.options(multiLine=dataset == "categorical", enforceSchema=False).schema(by_position).csv(path)
+
+
 def feature_columns(df: DataFrame) -> list[FeatureName]:
     """Parsed feature columns of a wide DataFrame, in table order."""
     out = []
