@@ -10,6 +10,7 @@ import itertools
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantline.operators import graph
 
@@ -119,3 +120,17 @@ def test_degrees(frames):
     assert got["c"]["out_degree"] == 2 and got["c"]["in_degree"] == 3
     assert got["z"]["in_degree"] == 0 and got["z"]["degree_centrality"] == 0.0
     assert got["b"]["in_flow"] == 10
+
+
+def test_many_graphs_are_each_ranked_as_if_alone(spark, frames):
+    edges, nodes = frames
+    other = spark.createDataFrame([("a", "b", 1), ("b", "z", 4)], edges.schema)
+    one, two, empty = (F.lit(i).alias("period") for i in (1, 2, 3))
+    got = graph.node_roles(edges.select(one, "*").union(other.select(two, "*")),
+                           nodes.select(one, "*").union(nodes.select(two, "*")).union(nodes.select(empty, "*")), by=["period"])
+    found = {(r["period"], r["station_key"]): (r["pagerank"], r["closeness"], r["betweenness"]) for r in got.collect()}
+    assert len(found) == 3 * len(NODES)
+    for period, own in ((1, edges), (2, other)):
+        for r in graph.node_roles(own, nodes).collect():
+            assert found[period, r["station_key"]] == pytest.approx((r["pagerank"], r["closeness"], r["betweenness"]), rel=1e-9)
+    assert all(found[3, node] == pytest.approx((1 / len(NODES), 0.0, 0.0)) for node in NODES)
