@@ -50,6 +50,8 @@ HEADING = re.compile(r"h[1-6](?: |$)")
 RUNNING = re.compile(r"(?:#text|p|pre|blockquote|h[1-6])(?: |$)")
 #: Pages that must share a text before it counts as template wherever it stands; fewer may agree by chance.
 ENOUGH_PAGES = 4
+#: Elements around a text that a wrapper tells apart; of deeper ones only what marks an aside or the main part counts.
+DEEPEST = 150
 
 Path = tuple[str, ...]
 
@@ -96,7 +98,7 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, int]]:
         nonlocal linked, same
         text = " ".join(html.unescape("".join(said)).split())
         if text:
-            yield tuple(path), text, min(linked, len(text)), same
+            yield short_path(path), text, min(linked, len(text)), min(same, DEEPEST)
             same = len(path)
         said.clear()
         linked = 0
@@ -211,6 +213,12 @@ def is_main(name: str) -> bool:
     return tag in MAIN or bool(marks and tag != "body" and MAIN_NAME.search(marks))
 
 
+def short_path(path: list[str]) -> Path:
+    """The names in ``path``, with one for all below DEEPEST: an aside, else a main part, else the innermost."""
+    deep = path[DEEPEST:]
+    return (*path[:DEEPEST], *(next(filter(is_aside, deep), None) or next(filter(is_main, deep), deep[-1]) for _ in deep[:1]))
+
+
 def digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=6).digest())
 
@@ -271,9 +279,9 @@ def main_slots(wrapper: Wrapper) -> dict[Path, Slot]:
     """The paths whose text may be main text.
 
     Asides and menus are left out: a menu is an element with most of its text in links, unless it is a
-    list or table beside running text.  A text that enough pages share is template.  On fewer pages it
-    is when nothing else ever stands in its place, outside headings and elements that name themselves
-    the article or main part.
+    list or table beside running text.  Headings are never template, as many pages of a kind may have the
+    same ones.  Another text that enough pages share is template.  On fewer pages it is when nothing else
+    ever stands in its place, outside elements that name themselves the article or main part.
     """
     found: dict[Path, Slot] = {}
 
@@ -286,9 +294,10 @@ def main_slots(wrapper: Wrapper) -> dict[Path, Slot]:
         for child in part.parts:
             if child.name == TEXT:
                 shared = wrapper.shared[path]
-                alone = not (shared.varies or HEADING.match(path[-1] if path else "") or any(map(is_main, path)))
+                heading = bool(HEADING.match(path[-1] if path else ""))
+                alone = not (shared.varies or any(map(is_main, path)))
                 found[path] = Slot(frozenset(shared.texts if shared.pages > 1 else ()),
-                                   shared.pages >= ENOUGH_PAGES or alone)
+                                   not heading and (shared.pages >= ENOUGH_PAGES or alone))
             elif not is_aside(child.name):
                 chars, linked = size(child)
                 listed = child.name.partition(" ")[0] in ("ul", "ol", "dl", "table") or RUNNING.match(child.name)

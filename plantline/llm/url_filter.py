@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from plantline.llm.components import connected_components
 
+#: Character references that stand in links, as patterns, with their characters; "&" comes last, so nothing is decoded twice.
+REFERENCES = (("(?i)&(?:#0*47|#x0*2f|sol);", "/"), ("(?i)&(?:#0*58|#x0*3a|colon);", ":"), ("(?i)&(?:#0*61|#x0*3d|equals);", "="),
+              ("(?i)&(?:#0*63|#x0*3f|quest);", "?"), ("(?i)&(?:#0*38|#x0*26|amp);", "&"))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -62,7 +65,8 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def page_links(pages: DataFrame) -> DataFrame:
     """Alias edges (``source``, ``target``) that pages state: canonical links and refresh redirects.
 
-    Targets may be absolute, start with ``//`` or ``/``, or be relative to the page's folder.
+    Targets may be absolute, start with ``//`` or ``/``, or be relative to the page's folder;
+    character references in them are decoded.
     """
     def attribute(tag: Column, name: str) -> Column:
         return F.regexp_extract(tag, rf"(?is)\b{name}\s*=\s*[\"']?([^\"'\s>]+)", 1)
@@ -72,6 +76,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     target = F.explode(F.array(attribute(canonical, "href"),
                                F.regexp_extract(refresh, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
     found = pages.where(F.instr("url", "://") > 0).select("url", target.alias("to")).where("to != ''")
+    for reference, character in REFERENCES:
+        found = found.withColumn("to", F.regexp_replace("to", reference, character))
     scheme, to = F.substring_index("url", "://", 1), F.col("to")
     folder = F.regexp_replace(path_of(F.col("url")), r"[^/]*$", "")
     absolute = (F.when(F.instr(to, "://") > 0, to)
