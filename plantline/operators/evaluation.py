@@ -106,18 +106,26 @@ def _within_model_cumulative(df: DataFrame, order: Sequence[Column], value: str,
         .drop("__g", "__off")
 
 
-def ranking_metrics(scores: DataFrame) -> DataFrame:
-    """Step-wise average precision (ties together) and ROC AUC (ties count 1/2) per model."""
-    valid = scores.where(F.col("score").isNotNull())
-    per = valid.groupBy("model", "score").agg(
+def counts_above(scores: DataFrame) -> DataFrame:
+    """Per model and distinct score: failures (``pos``) and passes (``neg``) with it, with at least it
+    (``cum_pos``, ``cum_neg``), and of the whole model (``P``, ``N``).  Null scores do not count."""
+    per = scores.where(F.col("score").isNotNull()).groupBy("model", "score").agg(
         F.count(F.when(F.col("response") == 1, 1)).alias("pos"),
         F.count(F.when(F.col("response") != 1, 1)).alias("neg"))
     cp = _within_model_cumulative(per, [F.col("score").desc()], "pos", "cum_pos")
     cn = _within_model_cumulative(per.select("model", "score", "neg"), [F.col("score").desc()],
                                   "neg", "cum_neg").select("model", "score", "cum_neg")
-    cum = cp.join(cn, ["model", "score"])
     tot = per.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    out = cum.join(tot, "model")
+    return cp.join(cn, ["model", "score"]).join(tot, "model")
+
+
+def ranking_metrics(scores: DataFrame) -> DataFrame:
+    """Step-wise average precision (ties together) and ROC AUC (ties count 1/2) per model."""
+    return ranking_from_counts(scores, counts_above(scores))
+
+
+def ranking_from_counts(scores: DataFrame, out: DataFrame) -> DataFrame:
+    """:func:`ranking_metrics` of ``scores``, given their :func:`counts_above`."""
     ap_term = safe_div(F.col("pos"), F.col("P")) * safe_div(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg"))
     auc_term = F.col("pos") * (F.col("N") - F.col("cum_neg") + F.lit(0.5) * F.col("neg"))
     agg = out.groupBy("model", "P", "N").agg(F.sum(ap_term).alias("__ap"), F.sum(auc_term).alias("__auc"))
@@ -154,17 +162,27 @@ def prevalence_threshold(scores: DataFrame) -> DataFrame:
     return out
 
 
-def precision_recall_at_k(scores: DataFrame, share: float = 0.01) -> DataFrame:
-    """Precision and recall among each model's top max(1, ceil(share * rows)) rows."""
+def with_alerts(scores: DataFrame, share: float = 0.01) -> DataFrame:
+    """Add ``alert``, whether a row is among its model's top ``k`` = max(1, ceil(share * rows)), and the model's ``fails``."""
     ranked = global_row_number(scores, [F.col("model").asc(), F.col("score").desc_nulls_last(),
                                         F.col("id").asc()], "__g")
     sizes = scores.groupBy("model").agg(F.count(F.lit(1)).alias("rows"),
                                         F.count(F.when(F.col("response") == 1, 1)).alias("fails"))
-    offs = sizes.select("model", "rows", "fails", F.coalesce(F.sum("rows").over(
-        Window.orderBy("model").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
-    offs = offs.withColumn("k", F.greatest(F.lit(1), F.ceil(F.col("rows") * F.lit(share))).cast("long"))
-    top = ranked.join(F.broadcast(offs), "model").where(F.col("__g") - F.col("__off") < F.col("k"))
-    hits = top.groupBy("model", "k", "fails").agg(F.count(F.when(F.col("response") == 1, 1)).alias("hits"))
+    offs = sizes.select("model", "fails", F.greatest(F.lit(1), F.ceil(F.col("rows") * F.lit(share))).cast("long").alias("k"),
+                        F.coalesce(F.sum("rows").over(Window.orderBy("model").rowsBetween(Window.unboundedPreceding, -1)),
+                                   F.lit(0)).alias("__off"))
+    return ranked.join(F.broadcast(offs), "model").withColumn(
+        "alert", F.col("__g") - F.col("__off") < F.col("k")).drop("__g", "__off")
+
+
+def precision_recall_at_k(scores: DataFrame, share: float = 0.01) -> DataFrame:
+    """Precision and recall among each model's top max(1, ceil(share * rows)) rows."""
+    return hits_at_k(with_alerts(scores, share))
+
+
+def hits_at_k(alerts: DataFrame) -> DataFrame:
+    """:func:`precision_recall_at_k`, given the rows of :func:`with_alerts`."""
+    hits = alerts.where("alert").groupBy("model", "k", "fails").agg(F.count(F.when(F.col("response") == 1, 1)).alias("hits"))
     return hits.select("model", "k", "hits", (F.col("hits") / F.col("k")).alias("precision_at_k"),
                        F.coalesce(safe_div(F.col("hits"), F.col("fails")), F.lit(0.0)).alias("recall_at_k"))
 
