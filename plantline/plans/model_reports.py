@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.operators import ingest, monitoring, ordering, selection
+from plantline.operators import ingest, monitoring, ordering, routes, selection
 from plantline.plans.plant_reports import _plant, route_table
 from plantline.sources.plant import Plant
 from plantline.sources.service import read_scoring_requests
@@ -78,27 +78,24 @@ def matrix_of(p: Plant, with_families: bool = True) -> DataFrame:
     """The long model matrix of every product, with selections fitted on the training fold."""
     def build():
         from plantline.plans.family_reports import product_families
-        fold = training_fold(p)
-        numeric = p.wide("train", "numeric").unionByName(p.wide("test", "numeric"),
-                                                         allowMissingColumns=True)
-        signal = selection.numeric_signal(p.wide("train", "numeric"), fold)
-        chosen_rows = selection.select_numeric(signal).join(signal, "column").collect()
-        chosen = [r["column"] for r in sorted(chosen_rows, key=lambda r: r["rank"])]
-        flags = [r["column"] for r in chosen_rows if (1.0 - (r["present_rate"] or 0.0)) > 0.05]
-        cat_cols = selection.categorical_signal(p.wide("train", "numeric"), p.wide("train", "categorical"),
-                                                training_ids=fold)
-        levels = selection.learn_levels(p.wide("train", "numeric"), p.wide("train", "categorical"),
-                                        cat_cols, training_ids=fold)
-        plan = selection.encoding_plan(levels)
-        from plantline.operators import routes
-        feats = routes.route_features(route_table(p), ingest.visits_of(p))
-        fams = product_families(p) if with_families else None
-        cats = p.wide("train", "categorical").unionByName(p.wide("test", "categorical"))
-        return selection.model_matrix(ingest.products_of(p), numeric, chosen, sorted(flags), feats,
-                                      fams, cats, plan)
+        return selected_matrix(p, training_fold(p), product_families(p) if with_families else None)
     return p.memo(f"matrix{with_families}", build, shared=True)
 
 
+def selected_matrix(p: Plant, learn: DataFrame, families: DataFrame | None) -> DataFrame:
+    """The long model matrix of every product; columns and levels are chosen by the products in ``learn`` alone."""
+    train = p.wide("train", "numeric"), p.wide("train", "categorical")
+    numeric = train[0].unionByName(p.wide("test", "numeric"), allowMissingColumns=True)
+    signal = selection.numeric_signal(train[0], learn)
+    chosen_rows = selection.select_numeric(signal).join(signal, "column").collect()
+    chosen = [r["column"] for r in sorted(chosen_rows, key=lambda r: r["rank"])]
+    flags = [r["column"] for r in chosen_rows if (1.0 - (r["present_rate"] or 0.0)) > 0.05]
+    levels = selection.learn_levels(*train, selection.categorical_signal(*train, training_ids=learn), training_ids=learn)
+    route_features = routes.route_features(route_table(p), ingest.visits_of(p))
+    return selection.model_matrix(ingest.products_of(p), numeric, chosen, sorted(flags), route_features, families,
+                                  train[1].unionByName(p.wide("test", "categorical")), selection.encoding_plan(levels))
+
+
 def model_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return matrix_of(_plant(spark, base_dir))
 

@@ -65,8 +65,11 @@ def test_beam_search_equals_exhaustive_search(spark, inputs):
     assert {r["route"] for r in got} == set(want)
     for r in got:
         assert r["route_score"] == pytest.approx(want[r["route"]])
-        assert r["station_count"] == len(r["route"].split(">"))
-        assert r["start_station"] == r["route"].split(">")[0]
+        assert r["stations"] == r["route"].split(">")
+        taken = {f"{e[0]}>{e[1]}": e for e in EDGES}
+        taken = [taken[f"{a}>{b}"] for a, b in itertools.pairwise(r["stations"])]
+        assert r["most_products"] == min(e[2] for e in taken)
+        assert r["riskiest_step"] == ">".join(max(taken, key=lambda e: (e[4], f"{e[0]}>{e[1]}"))[:2])
     ranks = sorted(got, key=lambda r: r["rank"])
     assert [r["rank"] for r in ranks] == list(range(1, len(got) + 1))
     assert all(a["route_score"] >= b["route_score"] for a, b in zip(ranks, ranks[1:]))
@@ -76,7 +79,7 @@ def test_narrow_beam_keeps_only_the_best_partial_paths(spark, inputs):
     edges, critical = inputs
     got = risk.propagation_routes(edges, critical, starts=3, beam_width=2).collect()
     assert 0 < len(got) <= 2 * 3
-    assert all(len(set(r["route"].split(">"))) == r["station_count"] for r in got)
+    assert all(len(set(r["stations"])) == len(r["stations"]) for r in got)
 
 
 def test_diverse_routes_follow_the_greedy_jaccard_rule(spark, inputs):
