@@ -45,7 +45,7 @@ def test_each_participant_speaks_as_the_assistant(spark):
                            "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n")
     assert [bob["text"][s["start"]:s["end"]] for s in bob["loss_spans"]] == ["Hello<|im_end|>"]
     parts = chat_format.rotate_perspectives(table, turns_per_sample=2).where("perspective = 'ann'").collect()
-    assert [(r["part"], r["n_turns"], len(r["loss_spans"])) for r in parts] == [(0, 2, 1)]
+    assert sorted((r["part"], r["n_turns"], len(r["loss_spans"])) for r in parts) == [(0, 2, 1), (1, 4, 0)]
 
 
 def test_later_parts_keep_the_system_turns_and_earlier_dialogue(spark):
@@ -54,13 +54,15 @@ def test_later_parts_keep_the_system_turns_and_earlier_dialogue(spark):
     table = spark.createDataFrame([(None, 1000 * i, *turn) for i, turn in enumerate(said)],
                                   "conv_id long, turn long, role string, text string")
     got = {(r["perspective"], r["part"]): r for r in chat_format.rotate_perspectives(table, turns_per_sample=2).collect()}
-    assert set(got) == {("ann", 0), ("ann", 1), ("ann", 3), ("bob", 1), ("bob", 2)}
+    assert set(got) == {(who, part) for who in ("ann", "bob") for part in range(4)}
     heard = {key: [piece.split("\n")[1] for piece in r["text"].split("<|im_end|>\n")[:-1]] for key, r in got.items()}
     assert heard["ann", 1] == ["Be kind.", "a1", "b2", "a3"]
     assert heard["ann", 3] == ["Be kind.", "b4", "b5", "a6"]
     learned = {key: [r["text"][s["start"]:s["end"]] for s in r["loss_spans"]] for key, r in got.items()}
     assert learned["ann", 1] == ["a3<|im_end|>"]
     assert learned["bob", 2] == ["b4<|im_end|>", "b5<|im_end|>"]
+    assert learned["ann", 2] == learned["bob", 0] == learned["bob", 3] == []
+    assert heard["bob", 0] == ["Be kind.", "a1"] and heard["bob", 3] == ["Be kind.", "b4", "b5", "a6"]
 
 
 def test_main_text_leaves_out_everything_around_it(spark):
