@@ -26,6 +26,8 @@ VALUES = BANDS * BAND_VALUES
 STEP = 15
 PROFILE = "doc_id long, n_shingles int, set_low long, set_high long, bands array<int>, minima binary"
 LINKS = "doc_id long, n_texts long, n_docs long, root long"
+#: So many ids fit into every task.
+FEW_IDS = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -260,7 +262,11 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
     # texts travel only to parts where their MinHash values leave a partner
     near = dealt.select(*columns).repartition(*PART).sortWithinPartitions(*PART)
     near = near.mapInArrow(by_part(alike), near.schema).checkpoint()
-    found = near.join(docs.select("doc_id", "text"), "doc_id").select(*columns, "text").repartition(*PART).sortWithinPartitions(
+    # mostly few texts have a partner left; their ids then go to the texts, so that the other texts do not travel
+    paired = near.select("doc_id").distinct()
+    few = paired.limit(FEW_IDS + 1).count() <= FEW_IDS
+    wanted = docs.select("doc_id", "text").join(F.broadcast(paired) if few else paired, "doc_id", "left_semi")
+    found = near.join(wanted, "doc_id").select(*columns, "text").repartition(*PART).sortWithinPartitions(
         *PART).mapInArrow(by_part(lambda rows: links(rows, threshold, tolerance)), LINKS).checkpoint()
 
     groups = connected_components(found, "doc_id", "root").withColumnRenamed("node", "text_id")

@@ -59,6 +59,16 @@ def test_similar_texts_equal_brute_force(spark):
     assert left == set(group.values())
 
 
+def test_links_do_not_depend_on_how_texts_find_their_partners(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "new"])), (3, "a text without any partner at all"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = {(1, 1, 1), (2, 1, 1), (3, 3, 0), (4, 4, 0)}
+    for few in (1 << 20, 1):
+        monkeypatch.setattr(jaccard_join, "FEW_IDS", few)
+        assert {tuple(r) for r in jaccard_join.similar_texts(docs).select("doc_id", "class_id", "n_links").collect()} == want
+
+
 def test_rows_without_an_id_have_no_class(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")
