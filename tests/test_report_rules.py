@@ -38,6 +38,14 @@ def test_rows_that_differ_in_where_a_time_stands_both_count(spark):
     assert ingest.station_visits(products, dates, dates.limit(0)).first()["n_obs"] == 2
 
 
+def test_visits_move_each_date_row_once(spark):
+    dates = spark.createDataFrame([(1, 5.0, 7.0)], "Id long, L0_S0_D1 double, L0_S1_D2 double")
+    products = spark.createDataFrame([(1, "train", 0)], "id long, split string, response int").hint("merge")
+    plan = ingest.station_visits(products, dates, dates.limit(0))._jdf.queryExecution().executedPlan().toString()
+    # one exchange of the date rows, one of the products
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_density_families_of_many_stations_equal_brute_force(spark):
     draw = random.Random(7)
     routes = set()
