@@ -28,6 +28,16 @@ def test_scaling_uses_exact_statistics_of_training_rows(spark):
         assert got[i, "T1"] == got[i, "t1"] == 0.0
 
 
+def test_statistics_of_equal_and_of_large_values(spark):
+    rows = spark.createDataFrame([(0.1, 1e9 + i % 3, None if i % 2 else float(i)) for i in range(7)], "a double, b double, c double")
+    equal, large, gaps = selection.imputed_statistics(rows, ["a", "b", "c"])
+    assert equal == (0.1, 0.1, 0.0)
+    values = [1e9 + i % 3 for i in range(7)]
+    assert large == pytest.approx((statistics.median(values), statistics.mean(values), statistics.pstdev(values)))
+    filled = [3.0 if i % 2 else float(i) for i in range(7)]
+    assert gaps == pytest.approx((3.0, statistics.mean(filled), statistics.pstdev(filled)))
+
+
 def test_matrix_keeps_one_stored_row_per_product(spark):
     products = spark.createDataFrame([(1, "train"), (2, "test")], "id long, split string")
     numeric = spark.createDataFrame([(1, 0.5), (1, 0.5), (2, None)], "Id long, L0_S0_F0 double")
