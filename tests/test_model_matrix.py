@@ -55,3 +55,17 @@ def test_model_of_many_features_scores(spark):
     got = {r["id"]: r["probability"] for r in reporting.batch_score(table, model).collect()}
     for i in range(3):
         assert got[i] == pytest.approx(1 / (1 + math.exp(1.0 - 0.9 * i)))
+
+
+def test_flags_of_repeated_records_are_merged_before_they_become_rows(spark):
+    levels = [f"T{i}" for i in range(70)]
+    plan = [("c", None, "c__is_missing"), *[("c", level, f"c__eq_{level}") for level in levels], ("c", "T 1", "c__eq_T_1"), ("c", "T_1", "c__eq_T_1")]
+    records = spark.createDataFrame([(1, "T69"), (1, "T69"), (2, None), (2, "T3"), (3, "T_1"), (4, "other")], "Id long, c string")
+    flags = selection.encode_categoricals(records, plan)
+    rows = [tuple(r) for r in flags.collect()]
+    assert len(rows) == len(set(rows)) == 4 * 72 + 2 + 1
+    assert {r for r in rows if r[2]} == {(1, "c__eq_T69", 1), (2, "c__is_missing", 1), (2, "c__eq_T3", 1), (3, "c__eq_T_1", 1)}
+    assert {(2, "c__is_missing", 0), (2, "c__eq_T3", 0), (3, "c__eq_T_1", 0)} <= set(rows)
+    # nothing is shuffled or grouped once there is a row per flag
+    plan_text = flags._jdf.queryExecution().optimizedPlan().toString()
+    assert plan_text.index("Generate") < plan_text.index("Aggregate") and plan_text.count("Aggregate") == 1
