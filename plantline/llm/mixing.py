@@ -82,10 +82,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_passe
     may hold most rows: only a shard is ever ordered by one task.  Null or empty texts have size 0
     and are not taken.  Rows that repeat a doc_id and a size may swap places, with equal effect.
     """
+    return _placed_documents(docs, weights, max_passes, seed, block_words, shard_words).select(
+        "doc_id", "size", "source", "source_size", "target", "taken", "copies")
+
+
+def _draw(seed: int) -> Column:
+    """The place of a document in its source's seeded order."""
+    return F.xxhash64("doc_id", F.lit(seed))
+
+
+def _shard() -> Column:
+    return F.pmod(F.shiftright("draw", 20), F.col("shards"))
+
+
+def _placed_documents(docs: DataFrame, weights: Sequence[float], max_passes: int, seed: int, block_words: int,
+                      shard_words: int) -> DataFrame:
+    """The rows of :func:`mix_sources` with ``draw``, ``shard`` and the number of ``shards`` of the source."""
     shared_checkpoint_dir(docs.sparkSession)
     # every step below needs the sizes; counted once, they spare it the texts
     rows = docs.select("doc_id", word_count(F.col("text")).alias("size"), "source",
-                       F.xxhash64("doc_id", F.lit(seed)).alias("draw")).checkpoint()
+                       _draw(seed).alias("draw")).checkpoint()
     # one row per source of the mix, whose weights are set by hand
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     goal = targets(sizes, weights, max_passes)
@@ -101,7 +117,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_passe
         "blocks", F.when(F.col("block") == 1, F.round("target").cast("long")).otherwise(F.col("blocks")))
     plan = F.broadcast(parts.withColumnRenamed("source", "of"))
     placed = rows.join(plan, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").withColumn(
-        "shard", F.pmod(F.shiftright("draw", 20), F.col("shards")))
+        "shard", _shard())
 
     place = ["source", "shard"]
     shards = placed.groupBy(*place).agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"),
@@ -130,15 +146,32 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_passe
     copies = F.when(F.col("size") > 0, passes + inside(middle, middle + 1))
     return lying.select("doc_id", "size", "source", "source_size", "target",
                         F.coalesce(taken, F.lit(0)).cast("long").alias("taken"),
-                        F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))
+                        F.coalesce(copies, F.lit(0)).cast("int").alias("copies"), "draw", "shard", "shards")
 
 
-def mixed_documents(docs: DataFrame, **settings: object) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_passes: int = 3, seed: int = 17,
+                    block_words: int = 64, shard_words: int = 1_000_000) -> DataFrame:
     """Rows of ``docs`` as a mix holds them: each whole document as often as it is used, maybe never.
 
-    Needs distinct, non-null ids to find a row again; rows without one are not used.
+    A shard's documents are used equally often but for one run of them, which are used once more.  So two
+    ranges of the seeded order tell for each shard how often to use a document, and texts stay where they
+    are.  Needs distinct, non-null ids; rows without one are not used.
     """
-    use = mix_sources(docs, **settings).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("uses"))
-    again = F.explode(F.sequence(F.lit(1), F.col("uses")))
-    named = docs.select(F.struct(*docs.columns).alias("row"), "doc_id")
-    return named.join(use, "doc_id").select("row", again.alias("use")).select("row.*")
+    placed = _placed_documents(docs, weights, max_passes, seed, block_words, shard_words).where("size > 0 AND doc_id IS NOT NULL")
+    # one small row per shard; stored, as the sources' numbers of shards are read from it too
+    ranges = (placed.groupBy("source", "shards", "shard", "copies").agg(F.min("draw").alias("low"), F.max("draw").alias("high"))
+              .groupBy("source", "shards", "shard").agg(F.max(F.struct("copies", "low", "high")).alias("more"),
+                                                        F.min(F.struct("copies", "low", "high")).alias("less"))).checkpoint()
+    sources = ranges.select(F.col("source").alias("of"), "shards").distinct()
+    ranges = ranges.select(F.col("source").alias("in"), F.col("shard").alias("at"), "more", "less")
+    # a run that goes on from the shard's end to its start lies around the others
+    around = (F.col("more.low") < F.col("less.low")) & (F.col("more.high") > F.col("less.high"))
+    uses = F.when(F.when(around, ~F.col("draw").between(F.col("less.low"), F.col("less.high")))
+                  .otherwise(F.col("draw").between(F.col("more.low"), F.col("more.high"))), F.col("more.copies")).otherwise(
+        F.col("less.copies"))
+    named = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(WORD)).select(
+        F.struct(*docs.columns).alias("row"), "source", _draw(seed).alias("draw"))
+    found = (named.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of")))
+             .join(F.broadcast(ranges), F.col("source").eqNullSafe(F.col("in")) & (_shard() == F.col("at"))))
+    return found.select("row", uses.alias("uses")).where("uses > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("uses")))).select("row.*")

@@ -118,6 +118,22 @@ def test_small_sources_come_near_their_targets(spark):
     assert (abs(few["taken"] - few["target"]) <= 0.5).all() and few["taken"].min() > 0
 
 
+def test_mixed_documents_follow_the_mix_and_leave_texts_in_place(spark):
+    rows = [(i, "w " * (i % 40), "abc"[i % 7 % 3] if i % 5 else None) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    settings = {"block_words": 8, "shard_words": 5000}
+    expected = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(docs, **settings).where("copies > 0").collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send to all tasks
+    try:
+        got = mixing.mixed_documents(docs, **settings)
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {r["doc_id"]: r["count"] for r in got.groupBy("doc_id").count().collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(set(expected.values())) > 2
+
+
 def test_toxicity_finds_insults_in_held_out_texts(spark):
     draw = random.Random(1)
     rows = []
