@@ -33,3 +33,11 @@ def test_order_features_see_labels_of_the_training_fold_only(spark, sf001, monke
                         lambda plant: model_reports.labelled_products(plant).where("response = 0"))
     features = training_reports.order_feature_table(p)
     assert features.where("id_prev20 > 0 or id_next20 > 0 or nearest is not null").count() == 0
+
+
+def test_shared_tables_are_read_by_column(spark, sf001):
+    wide = spark.createDataFrame([(1, "a", 2.0), (2, None, None)], "id long, name string, value double")
+    stored = _plant(spark, sf001).memo("stored_by_column", lambda: wide, shared=True)
+    assert sorted(tuple(r) for r in stored.collect()) == [(1, "a", 2.0), (2, None, None)]
+    plan = stored.select("id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:bigint>" in plan
